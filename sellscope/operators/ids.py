@@ -32,18 +32,18 @@ def with_gapless_id(df: DataFrame, order, id_col: str = "ID", num_partitions: in
     ranked = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
-        .withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("__pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    part = F.shiftright(F.col("_pos"), _PART_BITS)
-    counts = ranked.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    part = F.shiftright(F.col("__pos"), _PART_BITS)
+    counts = ranked.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: bounded by the partition count, so safe to broadcast.
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = F.col("_pos") - F.shiftleft(F.col("_part"), _PART_BITS)
+    offsets = counts.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    within = F.col("__pos") - F.shiftleft(F.col("__part"), _PART_BITS)
     return (
-        ranked.withColumn("_part", part)
-        .join(F.broadcast(offsets), "_part")
-        .withColumn(id_col, (F.col("_offset") + within + 1).cast("long"))
-        .drop("_part", "_offset", "_pos")
+        ranked.withColumn("__part", part)
+        .join(F.broadcast(offsets), "__part")
+        .withColumn(id_col, (F.col("__offset") + within + 1).cast("long"))
+        .drop("__part", "__offset", "__pos")
     )
