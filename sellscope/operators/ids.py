@@ -1,10 +1,11 @@
 """Gap-free row numbers in a global order, without moving all rows to one task.
 
 A plain ``row_number()`` over an unpartitioned window sends every row to a single
-task. Instead the rows are range-partitioned on the (nearly unique) order key,
-sorted inside each partition and tagged with ``monotonically_increasing_id`` (which
-encodes the partition index in its upper bits). After a reliable checkpoint fixes
-those tags, a tiny table of per-partition counts gives each partition its offset.
+task. Instead the rows are range-partitioned on the (nearly unique) order key, sorted
+inside each partition and tagged with ``monotonically_increasing_id`` (which encodes
+the partition index in its upper bits). The tagged rows are written once to a staging
+table in the shared checkpoint folder, which fixes the tags even if executors are lost
+later; a tiny table of per-partition counts then gives each partition its offset.
 Range partitioning samples the full composite key, so a hot leading key (one buyer
 with a third of the rows) is still spread over many partitions.
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellscope.session import checkpoint_root
+from sellscope.session import scratch_path
 
 _PART_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
@@ -23,18 +24,20 @@ def _order(c) -> Column:
     return c if isinstance(c, Column) else F.col(c).asc_nulls_last()
 
 
-def with_gapless_id(df: DataFrame, order, id_col: str = "ID", num_partitions: int | None = None) -> DataFrame:
+def with_gapless_id(df: DataFrame, order, id_col: str = "ID", num_partitions: int | None = None, staging_dir: str | None = None) -> DataFrame:
     """Add ``id_col`` = 1..n following ``order`` (columns ascend with nulls last)."""
     spark = df.sparkSession
-    checkpoint_root(spark)
     keys = [_order(c) for c in order]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranked = (
+    staging = staging_dir or scratch_path(spark, "ordered")
+    (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("__pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.mode("overwrite")
+        .parquet(staging)
     )
+    ranked = spark.read.parquet(staging)
     part = F.shiftright(F.col("__pos"), _PART_BITS)
     counts = ranked.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sellscope.functions import cents
 from sellscope.plans.catalog import barcode_units
-from sellscope.plans.kpis import MONEY, revenue_ytd
+from sellscope.plans.kpis import MONEY, buyer_months, revenue_ytd
 from sellscope.plans.lines import current_lines, in_calendar, with_amounts
 from sellscope.sources.tables import read_table
 
@@ -62,7 +62,7 @@ def _lines_known_at(sell_out: DataFrame, product_catalog: DataFrame, cutoff) ->
 
 def kpi_as_of(sell_out: DataFrame, product_catalog: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Monthly and year-to-date invoiced revenue per BU as known before ``cutoff``."""
-    ytd = revenue_ytd(_lines_known_at(sell_out, product_catalog, cutoff))
+    ytd = revenue_ytd(buyer_months(_lines_known_at(sell_out, product_catalog, cutoff)))
     return ytd.where(F.col("TIPO_VLR") == "FATURAMENTO").select("BU", "ANO", "MES_NUM", "VALOR", "YTD")
 
 

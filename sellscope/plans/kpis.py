@@ -12,6 +12,7 @@ integers, so "the month before" crosses year ends (January looks back to Decembe
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,22 +52,35 @@ def with_months(df: DataFrame, months) -> DataFrame:
     return df.select("*", F.inline(_months_array(months)))
 
 
-def long_values(lines: DataFrame) -> DataFrame:
+def buyer_months(lines: DataFrame) -> DataFrame:
+    """Lines, sold and invoiced value per buyer, unit and month (persisted).
+
+    This pre-aggregate is orders of magnitude smaller than the lines and feeds every
+    KPI below, so it is computed once per job and kept (memory, spilling to disk; a
+    lost block is recomputed from its lineage).
+    """
+    return lines.groupBy("CNPJ", "BU", "ANO", "MES_NUM").agg(
+        F.count(F.lit(1)).alias("LINHAS"),
+        _money_sum("VENDA").alias("VENDA"),
+        _money_sum("FATURAMENTO").alias("FATURAMENTO"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def long_values(values: DataFrame) -> DataFrame:
     """Sold and invoiced value per buyer, unit and month, one row per value type."""
-    wide = lines.groupBy("CNPJ", "BU", "ANO", "MES_NUM").agg(
-        _money_sum("VENDA").alias("VENDA"), _money_sum("FATURAMENTO").alias("FATURAMENTO")
-    )
+    wide = values.select("CNPJ", "BU", "ANO", "MES_NUM", "VENDA", "FATURAMENTO")
     return wide.unpivot(["CNPJ", "BU", "ANO", "MES_NUM"], list(VALUE_TYPES), "TIPO_VLR", "VALOR")
 
 
-def activation(lines: DataFrame, store_registry: DataFrame, activation_minimums: DataFrame) -> DataFrame:
+def activation(values: DataFrame, store_registry: DataFrame, activation_minimums: DataFrame) -> DataFrame:
     """Per store, enabled unit, month and value type: VALOR, META and POSITIVADO.
 
-    The month grid is every month with lines. A store is activated when it bought a
-    positive value of at least the unit's minimum (a unit without minimum needs > 0).
+    ``values`` is :func:`buyer_months`. The month grid is every month with lines. A
+    store is activated when it bought a positive value of at least the unit's minimum
+    (a unit without minimum needs > 0).
     """
-    values = long_values(lines)
-    months = month_list(lines)
+    months = month_list(values)
+    values = long_values(values)
     stores = programme_stores(store_registry).select("CNPJ", "CNPJ_REDE", "TIPO", "CLASSIFICACAO_PDV", "BU")
     grid = with_months(stores, months).select("*", F.explode(F.array(*[F.lit(t) for t in VALUE_TYPES])).alias("TIPO_VLR"))
     minimums = first_threshold(activation_minimums).withColumnRenamed("META_POSITIVADA", "META")
@@ -83,9 +97,9 @@ def activation(lines: DataFrame, store_registry: DataFrame, activation_minimums:
     )
 
 
-def revenue_ytd(lines: DataFrame) -> DataFrame:
+def revenue_ytd(values: DataFrame) -> DataFrame:
     """Monthly and year-to-date value per BU and value type (every buyer counts)."""
-    monthly = lines.groupBy("BU", "ANO", "MES_NUM").agg(
+    monthly = values.groupBy("BU", "ANO", "MES_NUM").agg(
         _money_sum("VENDA").alias("VENDA"), _money_sum("FATURAMENTO").alias("FATURAMENTO")
     ).unpivot(["BU", "ANO", "MES_NUM"], list(VALUE_TYPES), "TIPO_VLR", "VALOR")
     ytd = Window.partitionBy("BU", "TIPO_VLR", "ANO").orderBy("MES_NUM").rowsBetween(Window.unboundedPreceding, 0)
@@ -155,12 +169,15 @@ def kpi_by_bu(ytd: DataFrame, act: DataFrame) -> DataFrame:
 
 
 def item_activation(sell_out: DataFrame) -> DataFrame:
-    """Units per store, barcode and month; ATIVADO once at least three units were sold."""
+    """Units per store, barcode and month; ATIVADO once at least three units were sold.
+
+    Persisted: both assortment KPIs read it twice (month list and counts).
+    """
     lines = in_calendar(current_lines(sell_out)).where(F.col("CNPJ").isNotNull() & F.col("EAN_REGULAR").isNotNull())
     agg = lines.groupBy("CNPJ", "EAN_REGULAR", "ANO", "MES_NUM").agg(
         F.sum(F.coalesce(F.col("QUANTIDADE"), F.lit(0))).cast("long").alias("UNIDADES")
     )
-    return agg.withColumn("ATIVADO", F.col("UNIDADES") >= 3)
+    return agg.withColumn("ATIVADO", F.col("UNIDADES") >= 3).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _assortment_inputs(product_catalog, focus_skus, focus_categories, store_registry):
@@ -304,9 +321,9 @@ def top_stores_by_bu(act: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def idle_stores(act: DataFrame, lines: DataFrame) -> DataFrame:
+def idle_stores(act: DataFrame, values: DataFrame) -> DataFrame:
     """Enabled store, BU and month combinations without a single line."""
-    bought = lines.select("CNPJ", "BU", "ANO", "MES_NUM").distinct()
+    bought = values.select("CNPJ", "BU", "ANO", "MES_NUM")
     return (
         act.where(F.col("TIPO_VLR") == "VENDA")
         .join(bought, ["CNPJ", "BU", "ANO", "MES_NUM"], "left_anti")
@@ -368,12 +385,10 @@ def focus_sku_penetration(act: DataFrame, sell_out: DataFrame, product_catalog,
     )
 
 
-def bu_not_enabled_sales(lines: DataFrame, store_registry: DataFrame) -> DataFrame:
+def bu_not_enabled_sales(values: DataFrame, store_registry: DataFrame) -> DataFrame:
     """Sales of a unit to registered stores that do not take part in that unit."""
     units = programme_stores(store_registry).select("CNPJ", "BU")
-    per_store = lines.groupBy("CNPJ", "BU", "ANO", "MES_NUM").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("VENDA").alias("_v")
-    )
+    per_store = values.select("CNPJ", "BU", "ANO", "MES_NUM", F.col("LINHAS").alias("_n"), F.col("VENDA").alias("_v"))
     outside = (
         per_store.join(units.select("CNPJ").distinct(), "CNPJ", "left_semi")
         .join(units, ["CNPJ", "BU"], "left_anti")
@@ -411,9 +426,13 @@ def _lines(spark, base_dir):
     return bu_lines(sell_out, catalog)
 
 
-def _activation(spark, base_dir):
+def _values(spark, base_dir):
+    return buyer_months(_lines(spark, base_dir))
+
+
+def _activation(spark, base_dir, values=None):
     stores, minimums = _t(spark, base_dir, "store_registry", "activation_minimums")
-    return activation(_lines(spark, base_dir), stores, minimums)
+    return activation(values if values is not None else _values(spark, base_dir), stores, minimums)
 
 
 def _items(spark, base_dir):
@@ -425,7 +444,7 @@ def _assortment_tables(spark, base_dir):
 
 
 def long_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return long_values(_lines(spark, base_dir))
+    return long_values(_values(spark, base_dir))
 
 
 def activation_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -433,7 +452,7 @@ def activation_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def revenue_ytd_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return revenue_ytd(_lines(spark, base_dir))
+    return revenue_ytd(_values(spark, base_dir))
 
 
 def weighted_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -453,7 +472,8 @@ def kpi_by_store_class_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kpi_by_bu_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi_by_bu(revenue_ytd(_lines(spark, base_dir)), _activation(spark, base_dir))
+    values = _values(spark, base_dir)
+    return kpi_by_bu(revenue_ytd(values), _activation(spark, base_dir, values))
 
 
 def item_activation_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -471,10 +491,11 @@ def numeric_assortment_kpi_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def attainment_scorecard_job(spark: SparkSession, base_dir: str) -> DataFrame:
     items = _items(spark, base_dir)
     tables = _assortment_tables(spark, base_dir)
+    values = _values(spark, base_dir)
     return attainment_scorecard(
         read_table(spark, base_dir, "kpi_targets"),
-        revenue_ytd(_lines(spark, base_dir)),
-        _activation(spark, base_dir),
+        revenue_ytd(values),
+        _activation(spark, base_dir, values),
         weighted_assortment_kpi(items, *tables),
         numeric_assortment_kpi(items, *tables),
     )
@@ -485,7 +506,7 @@ def sales_force_breakdown_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def month_over_month_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return month_over_month_revenue(revenue_ytd(_lines(spark, base_dir)))
+    return month_over_month_revenue(revenue_ytd(_values(spark, base_dir)))
 
 
 def top_stores_by_bu_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -493,7 +514,8 @@ def top_stores_by_bu_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def idle_stores_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return idle_stores(_activation(spark, base_dir), _lines(spark, base_dir))
+    values = _values(spark, base_dir)
+    return idle_stores(_activation(spark, base_dir, values), values)
 
 
 def store_activation_streaks_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -506,7 +528,7 @@ def focus_sku_penetration_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bu_not_enabled_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return bu_not_enabled_sales(_lines(spark, base_dir), read_table(spark, base_dir, "store_registry"))
+    return bu_not_enabled_sales(_values(spark, base_dir), read_table(spark, base_dir, "store_registry"))
 
 
 def invoice_gap_by_bu_job(spark: SparkSession, base_dir: str) -> DataFrame:
