@@ -21,44 +21,52 @@ from sellscope.operators.dedup import first_per_key
 from sellscope.sources.tables import read_table
 
 
-def first_threshold(activation_minimums: DataFrame) -> DataFrame:
-    """BU, META_POSITIVADA: value of the BU's lowest SOURCE_ROW row (null BUs dropped)."""
+def first_threshold(activation_minimums: DataFrame, scope=()) -> DataFrame:
+    """BU, META_POSITIVADA: value of the BU's lowest SOURCE_ROW row (null BUs dropped).
+
+    ``scope`` columns (such as a delivery folder) keep separate lists apart.
+    """
+    scope = list(scope)
     cast = activation_minimums.where(F.col("BU").isNotNull()).select(
+        *scope,
         "BU",
         int_or_zero("VALO_MINIMO_PARA_CONSIDERAR_POSITIVADA").alias("META_POSITIVADA"),
         "SOURCE_ROW",
     )
-    return first_per_key(cast, ["BU"], ["SOURCE_ROW"]).select("BU", "META_POSITIVADA")
+    return first_per_key(cast, [*scope, "BU"], ["SOURCE_ROW"]).select(*scope, "BU", "META_POSITIVADA")
 
 
-def focus_values(focus_skus: DataFrame) -> DataFrame:
+def focus_values(focus_skus: DataFrame, scope=()) -> DataFrame:
     """Every trimmed main and alternate barcode cell of the focus list (nulls kept)."""
     return focus_skus.select(
-        F.explode(F.array(strip_ws("EAN_REGULAR"), strip_ws("OUTROS_EANS_VALIDOS"))).alias("EAN")
+        *scope, F.explode(F.array(strip_ws("EAN_REGULAR"), strip_ws("OUTROS_EANS_VALIDOS"))).alias("EAN")
     )
 
 
-def stack_focus_eans(focus_skus: DataFrame) -> DataFrame:
+def stack_focus_eans(focus_skus: DataFrame, scope=()) -> DataFrame:
     """Distinct trimmed barcodes of the focus list; null appears once if present."""
-    return focus_values(focus_skus).distinct()
+    return focus_values(focus_skus, scope).distinct()
 
 
-def _mark(df: DataFrame, value, keys: DataFrame, flag: str) -> DataFrame:
-    """flag = 1 when trimmed ``value`` equals (null-safe) one of ``keys``, else 0."""
-    marked = keys.select(F.col("_key"), F.lit(1).cast("long").alias(flag)).distinct()
-    joined = df.withColumn("_probe", strip_ws(value)).join(
-        marked, F.col("_probe").eqNullSafe(marked["_key"]), "left"
-    )
-    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(0).cast("long"))).drop("_probe", "_key")
+def _mark(df: DataFrame, value, keys: DataFrame, flag: str, scope=()) -> DataFrame:
+    """flag = 1 when trimmed ``value`` equals (null-safe) one of ``keys`` of the same scope, else 0."""
+    marked = keys.select(*[F.col(c).alias(f"_m_{c}") for c in scope], F.col("_key"), F.lit(1).cast("long").alias(flag)).distinct()
+    cond = F.col("_probe").eqNullSafe(marked["_key"])
+    for c in scope:
+        cond = cond & (F.col(c) == F.col(f"_m_{c}"))
+    joined = df.withColumn("_probe", strip_ws(value)).join(marked, cond, "left")
+    extra = ["_probe", "_key", *[f"_m_{c}" for c in scope]]
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(0).cast("long"))).drop(*extra)
 
 
-def enrich_catalog(product_catalog: DataFrame, focus_skus: DataFrame, focus_categories: DataFrame) -> DataFrame:
+def enrich_catalog(product_catalog: DataFrame, focus_skus: DataFrame, focus_categories: DataFrame, scope=()) -> DataFrame:
     """Catalog rows with SORTIMENTO and NUMERICA marks; one row out per row in."""
-    focus = stack_focus_eans(focus_skus).select(F.col("EAN").alias("_key"))
-    cats = focus_categories.select(strip_ws("PPA").alias("_key")).distinct()
-    out = _mark(product_catalog, F.col("EAN_REGULAR"), focus, "SORTIMENTO")
-    out = _mark(out, F.col("PPA"), cats, "NUMERICA")
-    return out.select("EAN_REGULAR", "PPA", "BU", "SOURCE_FILE", "SOURCE_ROW", "SORTIMENTO", "NUMERICA")
+    scope = list(scope)
+    focus = stack_focus_eans(focus_skus, scope).select(*scope, F.col("EAN").alias("_key"))
+    cats = focus_categories.select(*scope, strip_ws("PPA").alias("_key")).distinct()
+    out = _mark(product_catalog, F.col("EAN_REGULAR"), focus, "SORTIMENTO", scope)
+    out = _mark(out, F.col("PPA"), cats, "NUMERICA", scope)
+    return out.select(*scope, "EAN_REGULAR", "PPA", "BU", "SOURCE_FILE", "SOURCE_ROW", "SORTIMENTO", "NUMERICA")
 
 
 def catalog_first(catalog: DataFrame) -> DataFrame:
