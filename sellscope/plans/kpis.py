@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from sellscope.functions import BUSINESS_UNITS, cents, month_index, strip_ws
 from sellscope.operators.dedup import first_per_key
-from sellscope.plans.catalog import enrich_catalog, first_threshold
-from sellscope.plans.lines import bu_lines, current_lines, in_calendar
+from sellscope.plans.catalog import barcode_units, enrich_catalog, first_threshold
+from sellscope.plans.lines import bu_lines, current_lines, in_calendar, with_amounts
 from sellscope.plans.stores import programme_stores
 from sellscope.sources.tables import read_table
 
@@ -66,6 +66,32 @@ def buyer_months(lines: DataFrame) -> DataFrame:
     ).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def store_item_months(sell_out: DataFrame) -> DataFrame:
+    """Lines, amounts and units per buyer, barcode and month of current calendar lines (persisted).
+
+    The finest grain any KPI needs: buyer values (rolled up through the barcode's unit)
+    and item activation both derive from it, so the re-sent lines are deduplicated and
+    the sales scanned once per job.
+    """
+    lines = with_amounts(in_calendar(current_lines(sell_out)))
+    return lines.groupBy("CNPJ", "EAN_REGULAR", "ANO", "MES_NUM").agg(
+        F.count(F.lit(1)).alias("LINHAS"),
+        _money_sum("VENDA").alias("VENDA"),
+        _money_sum("FATURAMENTO").alias("FATURAMENTO"),
+        F.sum(F.coalesce(F.col("QUANTIDADE"), F.lit(0))).cast("long").alias("UNIDADES"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def buyer_months_from_items(facts: DataFrame, product_catalog: DataFrame) -> DataFrame:
+    """:func:`buyer_months` rolled up from :func:`store_item_months` (persisted)."""
+    units = barcode_units(product_catalog).select("EAN_REGULAR", "BU")
+    return facts.join(units, "EAN_REGULAR").groupBy("CNPJ", "BU", "ANO", "MES_NUM").agg(
+        F.sum("LINHAS").cast("long").alias("LINHAS"),
+        _money_sum("VENDA").alias("VENDA"),
+        _money_sum("FATURAMENTO").alias("FATURAMENTO"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def long_values(values: DataFrame) -> DataFrame:
     """Sold and invoiced value per buyer, unit and month, one row per value type."""
     wide = values.select("CNPJ", "BU", "ANO", "MES_NUM", "VENDA", "FATURAMENTO")
@@ -80,16 +106,19 @@ def activation(values: DataFrame, store_registry: DataFrame, activation_minimums
     (a unit without minimum needs > 0).
     """
     months = month_list(values)
-    values = long_values(values)
     stores = programme_stores(store_registry).select("CNPJ", "CNPJ_REDE", "TIPO", "CLASSIFICACAO_PDV", "BU")
-    grid = with_months(stores, months).select("*", F.explode(F.array(*[F.lit(t) for t in VALUE_TYPES])).alias("TIPO_VLR"))
+    grid = with_months(stores, months)
+    keys = ["CNPJ", "BU", "ANO", "MES_NUM"]
+    # join the wide pre-aggregate first and unpivot after: half the rows on both sides
+    wide = grid.join(values.select(*keys, "VENDA", "FATURAMENTO"), keys, "left")
+    zero = F.lit(0).cast(MONEY)
+    pairs = F.array(*[
+        F.struct(F.lit(t).alias("TIPO_VLR"), F.coalesce(F.col(t), zero).cast(MONEY).alias("VALOR")) for t in VALUE_TYPES
+    ])
+    long = wide.select("CNPJ", "CNPJ_REDE", "TIPO", "CLASSIFICACAO_PDV", "BU", "ANO", "MES_NUM", F.inline(pairs))
     minimums = first_threshold(activation_minimums).withColumnRenamed("META_POSITIVADA", "META")
-    out = (
-        grid.join(values, ["CNPJ", "BU", "ANO", "MES_NUM", "TIPO_VLR"], "left")
-        # one row per distinct BU text of a fixed-size sheet: proven small
-        .join(F.broadcast(minimums), "BU", "left")
-        .withColumn("VALOR", F.coalesce(F.col("VALOR"), F.lit(0)).cast(MONEY))
-    )
+    # one row per distinct BU text of a fixed-size sheet: proven small
+    out = long.join(F.broadcast(minimums), "BU", "left")
     positive = (F.col("VALOR") > 0) & (F.col("VALOR") >= F.coalesce(F.col("META"), F.lit(0)))
     return out.select(
         "CNPJ", "CNPJ_REDE", "TIPO", "CLASSIFICACAO_PDV", "BU", "ANO", "MES_NUM", "TIPO_VLR", "VALOR", "META",
@@ -168,16 +197,14 @@ def kpi_by_bu(ytd: DataFrame, act: DataFrame) -> DataFrame:
     return out.withColumn("REALIZADO", F.col("REALIZADO").cast(MONEY))
 
 
-def item_activation(sell_out: DataFrame) -> DataFrame:
+def item_activation(facts: DataFrame) -> DataFrame:
     """Units per store, barcode and month; ATIVADO once at least three units were sold.
 
-    Persisted: both assortment KPIs read it twice (month list and counts).
+    ``facts`` is :func:`store_item_months` (persisted, so the month list and the counts
+    of the assortment KPIs read it without recomputing).
     """
-    lines = in_calendar(current_lines(sell_out)).where(F.col("CNPJ").isNotNull() & F.col("EAN_REGULAR").isNotNull())
-    agg = lines.groupBy("CNPJ", "EAN_REGULAR", "ANO", "MES_NUM").agg(
-        F.sum(F.coalesce(F.col("QUANTIDADE"), F.lit(0))).cast("long").alias("UNIDADES")
-    )
-    return agg.withColumn("ATIVADO", F.col("UNIDADES") >= 3).persist(StorageLevel.MEMORY_AND_DISK)
+    known = facts.where(F.col("CNPJ").isNotNull() & F.col("EAN_REGULAR").isNotNull())
+    return known.select("CNPJ", "EAN_REGULAR", "ANO", "MES_NUM", "UNIDADES", (F.col("UNIDADES") >= 3).alias("ATIVADO"))
 
 
 def _assortment_inputs(product_catalog, focus_skus, focus_categories, store_registry):
@@ -356,8 +383,11 @@ def store_activation_streaks(act: DataFrame) -> DataFrame:
     )
 
 
-def focus_sku_penetration(act: DataFrame, sell_out: DataFrame, product_catalog, focus_skus, focus_categories) -> DataFrame:
-    """Share of activated weighted-track stores that bought each focus barcode, per month."""
+def focus_sku_penetration(act: DataFrame, facts: DataFrame, product_catalog, focus_skus, focus_categories) -> DataFrame:
+    """Share of activated weighted-track stores that bought each focus barcode, per month.
+
+    ``facts`` is :func:`store_item_months`: one row per buyer, barcode and month bought.
+    """
     base = act.where(F.col("POSITIVADO") & (F.col("TIPO") == "PONDERADA") & (F.col("TIPO_VLR") == "FATURAMENTO")).select(
         "CNPJ", "BU", "ANO", "MES_NUM"
     )
@@ -369,13 +399,14 @@ def focus_sku_penetration(act: DataFrame, sell_out: DataFrame, product_catalog,
         .select("EAN_REGULAR", "BU")
     )
     bought = (
-        in_calendar(current_lines(sell_out)).select("CNPJ", "EAN_REGULAR", "ANO", "MES_NUM").distinct()
+        facts.select("CNPJ", "EAN_REGULAR", "ANO", "MES_NUM")
         .join(focus, "EAN_REGULAR")
         .join(base, ["CNPJ", "BU", "ANO", "MES_NUM"], "left_semi")
         .groupBy("EAN_REGULAR", "ANO", "MES_NUM")
         .agg(F.count(F.lit(1)).alias("COMPRADORAS"))
     )
-    grid = focus.join(base_size, "BU")
+    # base_size has one row per programme BU and month: bounded by the calendar
+    grid = focus.join(F.broadcast(base_size), "BU")
     out = grid.join(bought, ["EAN_REGULAR", "ANO", "MES_NUM"], "left")
     return out.select(
         "EAN_REGULAR", "BU", "ANO", "MES_NUM",
@@ -426,8 +457,13 @@ def _lines(spark, base_dir):
     return bu_lines(sell_out, catalog)
 
 
-def _values(spark, base_dir):
-    return buyer_months(_lines(spark, base_dir))
+def _facts(spark, base_dir):
+    return store_item_months(read_table(spark, base_dir, "sell_out"))
+
+
+def _values(spark, base_dir, facts=None):
+    facts = facts if facts is not None else _facts(spark, base_dir)
+    return buyer_months_from_items(facts, read_table(spark, base_dir, "product_catalog"))
 
 
 def _activation(spark, base_dir, values=None):
@@ -435,8 +471,8 @@ def _activation(spark, base_dir, values=None):
     return activation(values if values is not None else _values(spark, base_dir), stores, minimums)
 
 
-def _items(spark, base_dir):
-    return item_activation(read_table(spark, base_dir, "sell_out"))
+def _items(spark, base_dir, facts=None):
+    return item_activation(facts if facts is not None else _facts(spark, base_dir))
 
 
 def _assortment_tables(spark, base_dir):
@@ -489,9 +525,10 @@ def numeric_assortment_kpi_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def attainment_scorecard_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    items = _items(spark, base_dir)
+    facts = _facts(spark, base_dir)
+    items = _items(spark, base_dir, facts)
     tables = _assortment_tables(spark, base_dir)
-    values = _values(spark, base_dir)
+    values = _values(spark, base_dir, facts)
     return attainment_scorecard(
         read_table(spark, base_dir, "kpi_targets"),
         revenue_ytd(values),
@@ -524,7 +561,8 @@ def store_activation_streaks_job(spark: SparkSession, base_dir: str) -> DataFram
 
 def focus_sku_penetration_job(spark: SparkSession, base_dir: str) -> DataFrame:
     catalog, focus, cats = _t(spark, base_dir, "product_catalog", "focus_skus", "focus_categories")
-    return focus_sku_penetration(_activation(spark, base_dir), read_table(spark, base_dir, "sell_out"), catalog, focus, cats)
+    facts = _facts(spark, base_dir)
+    return focus_sku_penetration(_activation(spark, base_dir, _values(spark, base_dir, facts)), facts, catalog, focus, cats)
 
 
 def bu_not_enabled_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
