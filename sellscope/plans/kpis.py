@@ -462,7 +462,9 @@ def _facts(spark, base_dir):
 
 
 def _values(spark, base_dir, facts=None):
-    facts = facts if facts is not None else _facts(spark, base_dir)
+    """Buyer-month values; rolled up from ``facts`` when a job also needs item activation."""
+    if facts is None:
+        return buyer_months(_lines(spark, base_dir))
     return buyer_months_from_items(facts, read_table(spark, base_dir, "product_catalog"))
 
 
