@@ -81,3 +81,40 @@ def test_forecast_recovers_a_linear_trend(spark):
                                     "KPI string, BU string, UNIDADE_DE_MEDIDA string, GANHO_100 double, GANHO_50 double, GANHO_30 double")
     got = {(r["BU"], r["ANO"], r["MES_NUM"]): float(r["PREVISAO"]) for r in outlook.revenue_forecast(ytd, targets).collect()}
     assert got[("HC", 2026, 1)] == pytest.approx(1650.0) and got[("FR", 2026, 3)] == pytest.approx(2750.0)
+
+
+def test_price_outliers_against_brute_force(spark):
+    import statistics
+
+    from sellscope.plans.quality import price_outliers
+    from tests.tables import SELL_OUT_SCHEMA, sale
+
+    # made-up lines: a hot barcode with an even count and planted outliers, a small barcode, a re-sent line
+    rows = [sale(i, "1", "HOT", 10.0 + (i % 7), 1) for i in range(1, 401)]
+    rows += [sale(1000, "1", "HOT", 500.0, 1), sale(1001, "1", "HOT", 1.0, 1), sale(1002, "1", "HOT", 30.0, 1)]
+    rows += [sale(2000 + i, "2", "FEW", 5.0, 1) for i in range(4)] + [sale(2100, "2", "FEW", 99.0, 1)]
+    rows += [sale(3000, "3", "ODD", 9.0, 3), sale(3001, "3", "ODD", 0.0, 3), sale(3002, "3", None, 9.0, 1)]
+    rows += [sale(5, "1", "HOT", 900.0, 1, loaded=__import__("datetime").datetime(2026, 1, 1))]  # newer version of line 5
+    df = spark.createDataFrame(rows, SELL_OUT_SCHEMA)
+    got = {r["LINE_ID"]: (r["PRECO"], r["MEDIANA"]) for r in price_outliers(df).collect()}
+
+    latest = {}
+    for r in rows:
+        if r[0] not in latest or r[14] > latest[r[0]][14]:
+            latest[r[0]] = r
+    by_ean = {}
+    for r in latest.values():
+        if r[6] is not None and r[7] > 0 and r[9] > 0:
+            by_ean.setdefault(r[6], []).append((r[0], r[7] / r[9]))
+    expected = {}
+    for ean, items in by_ean.items():
+        if len(items) < 5:
+            continue
+        med = statistics.median(p for _, p in items)
+        for line, p in items:
+            if p > 3 * med or p < med / 3:
+                expected[line] = (p, med)
+    assert set(got) == set(expected)
+    for line, (price, median) in expected.items():
+        assert got[line] == pytest.approx((price, median))
+    assert {1000, 1001, 2100, 5} <= set(got)
