@@ -66,19 +66,26 @@ def buyer_months(lines: DataFrame) -> DataFrame:
     ).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def store_item_months(sell_out: DataFrame) -> DataFrame:
+FACT_MEASURES = ("LINHAS", "VENDA", "FATURAMENTO", "UNIDADES")
+
+
+def store_item_months(sell_out: DataFrame, measures=FACT_MEASURES) -> DataFrame:
     """Lines, amounts and units per buyer, barcode and month of current calendar lines (persisted).
 
     The finest grain any KPI needs: buyer values (rolled up through the barcode's unit)
     and item activation both derive from it, so the re-sent lines are deduplicated and
-    the sales scanned once per job.
+    the sales scanned once per job. ``measures`` limits what is computed, and so the
+    columns the scan reads (persisting stops the optimizer from pruning them later).
     """
     lines = with_amounts(in_calendar(current_lines(sell_out)))
+    aggs = {
+        "LINHAS": F.count(F.lit(1)).alias("LINHAS"),
+        "VENDA": _money_sum("VENDA").alias("VENDA"),
+        "FATURAMENTO": _money_sum("FATURAMENTO").alias("FATURAMENTO"),
+        "UNIDADES": F.sum(F.coalesce(F.col("QUANTIDADE"), F.lit(0))).cast("long").alias("UNIDADES"),
+    }
     return lines.groupBy("CNPJ", "EAN_REGULAR", "ANO", "MES_NUM").agg(
-        F.count(F.lit(1)).alias("LINHAS"),
-        _money_sum("VENDA").alias("VENDA"),
-        _money_sum("FATURAMENTO").alias("FATURAMENTO"),
-        F.sum(F.coalesce(F.col("QUANTIDADE"), F.lit(0))).cast("long").alias("UNIDADES"),
+        *[aggs[m] for m in measures]
     ).persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -474,7 +481,9 @@ def _activation(spark, base_dir, values=None):
 
 
 def _items(spark, base_dir, facts=None):
-    return item_activation(facts if facts is not None else _facts(spark, base_dir))
+    if facts is None:
+        facts = store_item_months(read_table(spark, base_dir, "sell_out"), measures=("UNIDADES",))
+    return item_activation(facts)
 
 
 def _assortment_tables(spark, base_dir):
@@ -563,7 +572,7 @@ def store_activation_streaks_job(spark: SparkSession, base_dir: str) -> DataFram
 
 def focus_sku_penetration_job(spark: SparkSession, base_dir: str) -> DataFrame:
     catalog, focus, cats = _t(spark, base_dir, "product_catalog", "focus_skus", "focus_categories")
-    facts = _facts(spark, base_dir)
+    facts = store_item_months(read_table(spark, base_dir, "sell_out"), measures=("LINHAS", "VENDA", "FATURAMENTO"))
     return focus_sku_penetration(_activation(spark, base_dir, _values(spark, base_dir, facts)), facts, catalog, focus, cats)
 
 
