@@ -10,6 +10,5 @@ from sellscope.functions.values import (
     normalize_header,
     normalize_header_col,
     strip_ws,
-    text_of_number,
     yes_no,
 )

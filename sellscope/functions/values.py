@@ -75,12 +75,6 @@ def lenient_money(c) -> Column:
     return cents(x)
 
 
-def text_of_number(x: Column) -> Column:
-    """Render a double as text: whole values as integer digits, others in shortest form."""
-    whole = _finite(x) & (x == F.floor(x)) & (F.abs(x) < F.lit(1e18))
-    return F.when(whole, x.cast("decimal(38,0)").cast("string")).otherwise(x.cast("string"))
-
-
 def yes_no(condition: Column) -> Column:
     """'SIM' when the condition holds, else 'NAO' (null stays null)."""
     return F.when(condition, F.lit("SIM")).when(~condition, F.lit("NAO"))

@@ -69,6 +69,27 @@ def chain_roots(store_registry: DataFrame) -> DataFrame:
     return resolved.select(F.col("v").alias("CNPJ"), F.col("parent").alias("RAIZ"), F.col("dist").cast("long").alias("NIVEL"))
 
 
+def chain_coverage(act: DataFrame, roots: DataFrame) -> DataFrame:
+    """Activated weighted-track customers per BU, month and value type, a chain counting once.
+
+    N resolves each store to the top of its chain (``chain_roots``), so stores of
+    sub-chains count with their top chain; N_REDE_DIRETA counts by the store's own
+    CNPJ_REDE, as weighted coverage does, to show what multi-level chains change.
+    """
+    qualifies = F.col("POSITIVADO") & (F.col("TIPO") == "PONDERADA")
+    joined = act.join(roots.select("CNPJ", "RAIZ"), "CNPJ", "left")
+    return joined.groupBy("BU", "ANO", "MES_NUM", "TIPO_VLR").agg(
+        F.count_distinct(F.when(qualifies, F.coalesce("RAIZ", "CNPJ"))).alias("N"),
+        F.count_distinct(F.when(qualifies, F.coalesce("CNPJ_REDE", "CNPJ"))).alias("N_REDE_DIRETA"),
+    )
+
+
+def chain_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from sellscope.plans.kpis import _activation
+
+    return chain_coverage(_activation(spark, base_dir), chain_roots(read_table(spark, base_dir, "store_registry")))
+
+
 def ean_alias_groups_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return ean_alias_groups(read_table(spark, base_dir, "product_catalog"), read_table(spark, base_dir, "focus_skus"))
 

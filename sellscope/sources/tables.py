@@ -1,14 +1,12 @@
 """Loading the programme tables.
 
 Every query takes DataFrames, so Parquet tables, tables landed from spreadsheets
-(see sources.workbooks) and any other DataFrame share one code path. ``ProgramTables``
-reads the standard layout: one ``<name>.parquet`` per table under a base folder.
+(see sources.workbooks) and any other DataFrame share one code path. The jobs read the
+standard layout: one ``<name>.parquet`` per table under a base folder.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
@@ -26,19 +24,3 @@ TABLE_NAMES = (
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table stored as ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-
-
-@dataclass
-class ProgramTables:
-    """Lazily opened programme tables under one base folder."""
-
-    spark: SparkSession
-    base_dir: str
-    _cache: dict = field(default_factory=dict, repr=False)
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TABLE_NAMES:
-            raise AttributeError(name)
-        if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base_dir, name)
-        return self._cache[name]
