@@ -286,9 +286,10 @@ def attainment_scorecard(kpi_targets: DataFrame, ytd: DataFrame, act: DataFrame,
         x = F.col(c).cast("double")
         return F.when(x.isNotNull() & ~F.isnan(x), cents(x))
 
-    targets = kpi_targets.where(F.col("BU").isNotNull() & F.col("KPI").isin(*KPI_SOURCES)).select(
+    # exact repeats of a target row count once; rounding comes after
+    targets = kpi_targets.where(F.col("BU").isNotNull() & F.col("KPI").isin(*KPI_SOURCES)).distinct().select(
         "KPI", "BU", tier("GANHO_100").alias("T100"), tier("GANHO_50").alias("T50"), tier("GANHO_30").alias("T30")
-    ).distinct()
+    )
     grid = with_months(targets, months)
     joined = grid.join(actual, ["KPI", "BU", "ANO", "MES_NUM"], "left").withColumn(
         "REALIZADO", F.coalesce(F.col("REALIZADO"), F.lit(0)).cast(MONEY)
