@@ -108,3 +108,46 @@ def normalize_header_col(c) -> Column:
     for ch in HEADER_DELETES:
         out = F.replace(out, F.lit(ch), F.lit(""))
     return out
+
+
+def normalize_columns(df):
+    """Rename every column by :func:`normalize_header`; two columns may not end up equal."""
+    names = [normalize_header(c) for c in df.columns]
+    seen = {}
+    for raw, new in zip(df.columns, names):
+        if new in seen:
+            raise ValueError(f"columns {seen[new]!r} and {raw!r} both normalise to {new!r}")
+        seen[new] = raw
+    return df.toDF(*names)
+
+
+def _as_text(c: Column, data_type) -> Column:
+    if data_type in ("double", "float"):
+        whole = _finite(c) & (c == F.floor(c)) & (F.abs(c) < F.lit(1e18))
+        return F.when(whole, c.cast("decimal(38,0)").cast("string")).otherwise(c.cast("string"))
+    return c.cast("string")
+
+
+def cast_columns(df, spec: dict):
+    """Cast columns by a {column: tag} map: 'str' (text), 'int' (lenient, truncated, 0 when
+    unusable) or 'float' (lenient, cents, 0.00 when unusable).
+
+    A column missing from ``df`` is reported with a warning and skipped; an unknown tag
+    leaves its column unchanged. All casts are applied in one projection.
+    """
+    import warnings
+
+    types = dict(df.dtypes)
+    casts = {}
+    for name, tag in spec.items():
+        if name not in types:
+            warnings.warn(f"column {name!r} not found; left out of the cast", stacklevel=2)
+            continue
+        col = F.col(f"`{name}`")
+        if tag == "str":
+            casts[name] = _as_text(col, types[name])
+        elif tag == "int":
+            casts[name] = lenient_int(_as_text(col, types[name]))
+        elif tag == "float":
+            casts[name] = lenient_money(_as_text(col, types[name]))
+    return df.withColumns(casts) if casts else df

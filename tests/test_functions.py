@@ -58,3 +58,24 @@ def test_normalize_header(raw, expected):
 def test_normalize_header_column_matches_python(spark):
     raws = ["EAN Regular ", "Classificação PDV", "Valor (R$)", "Mês", "100% do ganho", "a  b", " Outros EANS válidos"]
     assert _eval(spark, raws, normalize_header_col) == [normalize_header(r) for r in raws]
+
+
+def test_normalize_columns_and_collisions(spark):
+    from sellscope.functions import normalize_columns
+
+    df = spark.createDataFrame([(1, 2)], "`EAN Regular ` long, `Classificação PDV` long")
+    assert normalize_columns(df).columns == ["EAN_REGULAR", "CLASSIFICACAO_PDV"]
+    clash = spark.createDataFrame([(1, 2)], "`a b` long, `A_B` long")
+    with pytest.raises(ValueError, match="both normalise"):
+        normalize_columns(clash)
+
+
+def test_cast_columns(spark):
+    from sellscope.functions import cast_columns
+
+    df = spark.createDataFrame([(7891234567890.0, "3.9", "1.015", "x"), (None, "abc", None, "y")], "EAN double, Q string, V string, K string")
+    with pytest.warns(UserWarning, match="MISSING"):
+        out = cast_columns(df, {"EAN": "str", "Q": "int", "V": "float", "K": "unknown", "MISSING": "int"})
+    rows = [tuple(r) for r in out.collect()]
+    assert rows == [("7891234567890", 3, Decimal("1.01"), "x"), (None, 0, Decimal("0.00"), "y")]
+    assert dict(out.dtypes) == {"EAN": "string", "Q": "bigint", "V": "decimal(18,2)", "K": "string"}
