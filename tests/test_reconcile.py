@@ -66,3 +66,16 @@ def test_marks_and_first_threshold(inputs):
         inputs["product_catalog"], inputs["focus_skus"], inputs["focus_categories"]).collect()}
     assert marks[("100", "f1")] == (1, 1) and marks[("200", "f1")] == (1, 0) and marks[("300", "f1")] == (0, 0)
     assert dict(first_threshold(inputs["activation_minimums"]).collect()) == {"HC": 50, "FR": 0}
+
+
+def test_null_keys_can_be_kept_apart(spark, inputs):
+    from tests.tables import STORE_SCHEMA, store
+
+    stores = inputs["store_registry"].unionByName(spark.createDataFrame([store(None, "R9", row=9)], STORE_SCHEMA))
+    detail = reconcile_detail(**{**inputs, "store_registry": stores}, match_null_keys=False)
+    rows = detail.orderBy("ID").collect()
+    assert len(rows) == 8
+    unsold = [r for r in rows if r["EAN_REGULAR"] == "300"][0]
+    assert unsold["CNPJ_FORA_DA_BASE_DE_LOJAS"] == "SIM" and unsold["CNPJ_REDE"] is None
+    lone = [r for r in rows if r["CNPJ_REDE"] == "R9"][0]
+    assert lone["CNPJ_SEM_VENDA"] == "SIM" and lone["POSSUI_PPA_CADASTRADA_VD"] is None
