@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellscope.functions import BUSINESS_UNITS, cents, month_index, strip_ws
+from sellscope.functions import BUSINESS_UNITS, cents, month_index
 from sellscope.operators.dedup import first_per_key
 from sellscope.plans.catalog import barcode_units, enrich_catalog, first_threshold
 from sellscope.plans.lines import bu_lines, current_lines, in_calendar, with_amounts
