@@ -75,6 +75,17 @@ def lenient_money(c) -> Column:
     return cents(x)
 
 
+def pad_id(c, width: int = 14) -> Column:
+    """Left-pad an all-digit id with zeros to ``width`` digits.
+
+    Spreadsheets that typed an id as a number lose its leading zeros ('57000445' for
+    '00000057000445'); padding aligns such ids with text ones. Ids that are not all
+    digits, or already ``width`` long or longer, are returned unchanged (never cut).
+    """
+    x = _col(c)
+    return F.when(x.rlike(r"^[0-9]+$") & (F.length(x) < width), F.lpad(x, width, "0")).otherwise(x)
+
+
 def yes_no(condition: Column) -> Column:
     """'SIM' when the condition holds, else 'NAO' (null stays null)."""
     return F.when(condition, F.lit("SIM")).when(~condition, F.lit("NAO"))

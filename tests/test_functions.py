@@ -79,3 +79,10 @@ def test_cast_columns(spark):
     rows = [tuple(r) for r in out.collect()]
     assert rows == [("7891234567890", 3, Decimal("1.01"), "x"), (None, 0, Decimal("0.00"), "y")]
     assert dict(out.dtypes) == {"EAN": "string", "Q": "bigint", "V": "decimal(18,2)", "K": "string"}
+
+
+def test_pad_id(spark):
+    from sellscope.functions import pad_id
+
+    values = ["57000445", "00000057000445", "123456789012345", "12.345.678/0001-99", None, "1 "]
+    assert _eval(spark, values, pad_id) == ["00000057000445", "00000057000445", "123456789012345", "12.345.678/0001-99", None, "1 "]
