@@ -74,7 +74,8 @@ def restated_months(sell_out: DataFrame, product_catalog: DataFrame, days: int =
     against the close of its own sale month gives every month's snapshot in one pass,
     with a window over the few versions of each LINE_ID.
     """
-    versions = distinct_versions(sell_out)
+    # partitioned by LINE_ID once: the copy removal and the version window share it
+    versions = distinct_versions(sell_out.repartition("LINE_ID"))
     nxt = F.lead("LOADED_AT").over(Window.partitionBy("LINE_ID").orderBy("LOADED_AT"))
     versions = versions.withColumn("_next", nxt)
     units = barcode_units(product_catalog).select("EAN_REGULAR", "BU")

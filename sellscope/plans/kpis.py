@@ -311,16 +311,24 @@ def attainment_scorecard(kpi_targets: DataFrame, ytd: DataFrame, act: DataFrame,
 
 
 def sales_force_breakdown(lines: DataFrame) -> DataFrame:
-    """Value, lines and buyers by representative, by supervisor and overall."""
+    """Value, lines and buyers by representative, by supervisor and overall.
+
+    Lines are first summed per representative, supervisor, unit, month and buyer, so
+    the three grouping levels (and the distinct-buyer count) work on that much smaller
+    table instead of expanding every line three times.
+    """
     sup, rca = "CODIGO_SUPERVISOR", "CODIGO_RCA"
     keys = [sup, rca, "BU", "ANO", "MES_NUM"]
-    agg = lines.groupingSets(
+    per_buyer = lines.groupBy(*keys, "CNPJ").agg(
+        F.sum("VENDA").alias("_v"), F.sum("FATURAMENTO").alias("_f"), F.count(F.lit(1)).alias("_n")
+    )
+    agg = per_buyer.groupingSets(
         [[sup, rca, "BU", "ANO", "MES_NUM"], [sup, "BU", "ANO", "MES_NUM"], ["BU", "ANO", "MES_NUM"]], *keys
     ).agg(
         (F.grouping(sup) * 2 + F.grouping(rca)).alias("_gid"),
-        _money_sum("VENDA").alias("VENDA"),
-        _money_sum("FATURAMENTO").alias("FATURAMENTO"),
-        F.count(F.lit(1)).alias("LINHAS"),
+        F.sum("_v").cast(MONEY).alias("VENDA"),
+        F.sum("_f").cast(MONEY).alias("FATURAMENTO"),
+        F.sum("_n").cast("long").alias("LINHAS"),
         F.count_distinct("CNPJ").alias("CLIENTES"),
     )
     nivel = F.when(F.col("_gid") == 0, "RCA").when(F.col("_gid") == 1, "SUPERVISOR").otherwise("TOTAL")

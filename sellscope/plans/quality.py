@@ -219,9 +219,10 @@ def resend_report(sell_out: DataFrame) -> DataFrame:
     """LINE_IDs sent in two or more versions, with first and last invoiced value and units.
 
     Rows sharing LINE_ID and LOADED_AT are exact copies, so a version is one
-    (LINE_ID, LOADED_AT) pair.
+    (LINE_ID, LOADED_AT) pair. Hash-partitioning by LINE_ID once serves both the
+    per-version and the per-line aggregation (one shuffle).
     """
-    versions = sell_out.groupBy("LINE_ID", "LOADED_AT").agg(
+    versions = sell_out.repartition("LINE_ID").groupBy("LINE_ID", "LOADED_AT").agg(
         F.count(F.lit(1)).alias("_copies"),
         F.first("VLR_FATURAMENTO", ignorenulls=True).alias("_fat"),
         F.first("QUANTIDADE", ignorenulls=True).alias("_qtd"),
