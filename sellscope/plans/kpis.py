@@ -105,14 +105,14 @@ def long_values(values: DataFrame) -> DataFrame:
     return wide.unpivot(["CNPJ", "BU", "ANO", "MES_NUM"], list(VALUE_TYPES), "TIPO_VLR", "VALOR")
 
 
-def activation(values: DataFrame, store_registry: DataFrame, activation_minimums: DataFrame) -> DataFrame:
+def activation(values: DataFrame, store_registry: DataFrame, activation_minimums: DataFrame, months=None) -> DataFrame:
     """Per store, enabled unit, month and value type: VALOR, META and POSITIVADO.
 
     ``values`` is :func:`buyer_months`. The month grid is every month with lines. A
     store is activated when it bought a positive value of at least the unit's minimum
-    (a unit without minimum needs > 0).
+    (a unit without minimum needs > 0). ``months`` may pass the already collected list.
     """
-    months = month_list(values)
+    months = months if months is not None else month_list(values)
     stores = programme_stores(store_registry).select("CNPJ", "CNPJ_REDE", "TIPO", "CLASSIFICACAO_PDV", "BU")
     grid = with_months(stores, months)
     keys = ["CNPJ", "BU", "ANO", "MES_NUM"]
@@ -233,10 +233,11 @@ def _zero_fill(counts: DataFrame, items: DataFrame, months) -> DataFrame:
     )
 
 
-def weighted_assortment_kpi(items: DataFrame, product_catalog, focus_skus, focus_categories, store_registry) -> DataFrame:
+def weighted_assortment_kpi(items: DataFrame, product_catalog, focus_skus, focus_categories, store_registry,
+                            months=None, inputs=None) -> DataFrame:
     """Distinct activated (store, focus barcode) pairs per BU and month."""
-    barcodes, stores = _assortment_inputs(product_catalog, focus_skus, focus_categories, store_registry)
-    months = month_list(items)
+    barcodes, stores = inputs or _assortment_inputs(product_catalog, focus_skus, focus_categories, store_registry)
+    months = months if months is not None else month_list(items)
     pairs = (
         items.where("ATIVADO")
         .join(barcodes.where(F.col("SORTIMENTO") == 1), "EAN_REGULAR")
@@ -247,10 +248,11 @@ def weighted_assortment_kpi(items: DataFrame, product_catalog, focus_skus, focus
     return _zero_fill(pairs, items, months)
 
 
-def numeric_assortment_kpi(items: DataFrame, product_catalog, focus_skus, focus_categories, store_registry) -> DataFrame:
+def numeric_assortment_kpi(items: DataFrame, product_catalog, focus_skus, focus_categories, store_registry,
+                           months=None, inputs=None) -> DataFrame:
     """Distinct (store, category) pairs activated in the month or the month before."""
-    barcodes, stores = _assortment_inputs(product_catalog, focus_skus, focus_categories, store_registry)
-    months = month_list(items)
+    barcodes, stores = inputs or _assortment_inputs(product_catalog, focus_skus, focus_categories, store_registry)
+    months = months if months is not None else month_list(items)
     hits = (
         items.where("ATIVADO")
         .join(barcodes.where(F.col("NUMERICA") == 1), "EAN_REGULAR")
@@ -268,8 +270,12 @@ def numeric_assortment_kpi(items: DataFrame, product_catalog, focus_skus, focus_
 KPI_SOURCES = ("FATURAMENTO", "COBERTURA PONDERADA", "COBERTURA NUMERICA", "SORTIMENTO PONDERADO", "SORTIMENTO NUMERICO")
 
 
-def attainment_scorecard(kpi_targets: DataFrame, ytd: DataFrame, act: DataFrame, weighted_sku: DataFrame, numeric_ppa: DataFrame) -> DataFrame:
-    """Target, actual, percent attained, met flag and payout tier per KPI, BU and month."""
+def attainment_scorecard(kpi_targets: DataFrame, ytd: DataFrame, act: DataFrame, weighted_sku: DataFrame, numeric_ppa: DataFrame,
+                         months=None) -> DataFrame:
+    """Target, actual, percent attained, met flag and payout tier per KPI, BU and month.
+
+    ``months`` (the months of ``ytd``) may pass the already collected list.
+    """
     fat = ytd.where(F.col("TIPO_VLR") == "FATURAMENTO")
     actual = (
         fat.select(F.lit("FATURAMENTO").alias("KPI"), "BU", "ANO", "MES_NUM", F.col("VALOR").cast(MONEY).alias("REALIZADO"))
@@ -280,7 +286,7 @@ def attainment_scorecard(kpi_targets: DataFrame, ytd: DataFrame, act: DataFrame,
         .unionByName(weighted_sku.select(F.lit("SORTIMENTO PONDERADO").alias("KPI"), "BU", "ANO", "MES_NUM", F.col("N").cast(MONEY).alias("REALIZADO")))
         .unionByName(numeric_ppa.select(F.lit("SORTIMENTO NUMERICO").alias("KPI"), "BU", "ANO", "MES_NUM", F.col("N").cast(MONEY).alias("REALIZADO")))
     )
-    months = month_list(ytd)
+    months = months if months is not None else month_list(ytd)
 
     def tier(c):
         x = F.col(c).cast("double")
@@ -549,12 +555,17 @@ def attainment_scorecard_job(spark: SparkSession, base_dir: str) -> DataFrame:
     items = _items(spark, base_dir, facts)
     tables = _assortment_tables(spark, base_dir)
     values = _values(spark, base_dir, facts)
+    stores, minimums = _t(spark, base_dir, "store_registry", "activation_minimums")
+    # revenue and activation share the months with lines; both assortments share the item months
+    months, item_months = month_list(values), month_list(items)
+    inputs = _assortment_inputs(*tables)
     return attainment_scorecard(
         read_table(spark, base_dir, "kpi_targets"),
         revenue_ytd(values),
-        _activation(spark, base_dir, values),
-        weighted_assortment_kpi(items, *tables),
-        numeric_assortment_kpi(items, *tables),
+        activation(values, stores, minimums, months),
+        weighted_assortment_kpi(items, *tables, months=item_months, inputs=inputs),
+        numeric_assortment_kpi(items, *tables, months=item_months, inputs=inputs),
+        months=months,
     )
 
 
