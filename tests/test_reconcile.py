@@ -79,3 +79,18 @@ def test_null_keys_can_be_kept_apart(spark, inputs):
     assert unsold["CNPJ_FORA_DA_BASE_DE_LOJAS"] == "SIM" and unsold["CNPJ_REDE"] is None
     lone = [r for r in rows if r["CNPJ_REDE"] == "R9"][0]
     assert lone["CNPJ_SEM_VENDA"] == "SIM" and lone["POSSUI_PPA_CADASTRADA_VD"] is None
+
+
+def test_hot_buyer_is_numbered_across_partitions(spark, inputs):
+    from pyspark.sql import functions as F
+
+    from tests.tables import SELL_OUT_SCHEMA, sale
+
+    # made-up extract where one buyer holds most lines
+    hot = [sale(100 + i, "11", "100" if i % 2 else "200", 1.0, 1) for i in range(600)]
+    sales = inputs["sell_out"].unionByName(spark.createDataFrame(hot, SELL_OUT_SCHEMA))
+    detail = reconcile_detail(**{**inputs, "sell_out": sales})
+    ids = [r[0] for r in detail.select("ID").collect()]
+    assert sorted(ids) == list(range(1, len(ids) + 1)) and len(ids) == 7 + 600 + 300
+    per_part = [r["count"] for r in detail.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_part) < len(ids)
