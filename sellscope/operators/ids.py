@@ -18,17 +18,35 @@ from pyspark.sql import functions as F
 from sellscope.session import scratch_path
 
 _PART_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
+ROWS_PER_PARTITION = 1_000_000  # keeps a range partition of a wide detail row set to a few hundred MB
 
 
 def _order(c) -> Column:
     return c if isinstance(c, Column) else F.col(c).asc_nulls_last()
 
 
-def with_gapless_id(df: DataFrame, order, id_col: str = "ID", num_partitions: int | None = None, staging_dir: str | None = None) -> DataFrame:
-    """Add ``id_col`` = 1..n following ``order`` (columns ascend with nulls last)."""
+def partitions_for(spark, row_estimate: int | None, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Range partitions for about ``row_estimate`` rows: never fewer than the shuffle setting.
+
+    Adaptive execution can merge small partitions but never splits an explicit range
+    partitioning, so the count has to grow with the data.
+    """
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not row_estimate:
+        return base
+    return max(base, -(-int(row_estimate) // rows_per_partition))
+
+
+def with_gapless_id(df: DataFrame, order, id_col: str = "ID", num_partitions: int | None = None, staging_dir: str | None = None,
+                    row_estimate: int | None = None) -> DataFrame:
+    """Add ``id_col`` = 1..n following ``order`` (columns ascend with nulls last).
+
+    ``row_estimate`` (a cheap upper-bound guess of the row count) sizes the range
+    partitioning when ``num_partitions`` is not given.
+    """
     spark = df.sparkSession
     keys = [_order(c) for c in order]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or partitions_for(spark, row_estimate)
     staging = staging_dir or scratch_path(spark, "ordered")
     (
         df.repartitionByRange(n, *keys)

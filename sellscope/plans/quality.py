@@ -189,14 +189,14 @@ def rca_supervisor_conflicts(sell_out: DataFrame) -> DataFrame:
     return per.withColumn("_n", sups).where(F.col("_n") >= 2).drop("_n")
 
 
-def exact_medians(values: DataFrame, key: str, value: str) -> DataFrame:
+def exact_medians(values: DataFrame, key: str, value: str, row_estimate: int | None = None) -> DataFrame:
     """Exact median of ``value`` per ``key`` (mean of the two middle values for even counts).
 
     Instead of gathering each key's values in one task, the rows are globally numbered
     in (key, value) order with range partitioning; each key's middle ranks are then
     picked by arithmetic. A key holding a third of all rows is spread over many tasks.
     """
-    numbered = with_gapless_id(values.select(key, value), [key, value], id_col="_pos")
+    numbered = with_gapless_id(values.select(key, value), [key, value], id_col="_pos", row_estimate=row_estimate)
     bounds = numbered.groupBy(key).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     lo = F.col("_first") + F.floor((F.col("_n") - 1) / 2)
     hi = F.col("_first") + F.ceil((F.col("_n") - 1) / 2)
@@ -209,7 +209,7 @@ def price_outliers(sell_out: DataFrame, min_lines: int = 5, factor: float = 3.0)
     lines = current_lines(sell_out).where(
         F.col("EAN_REGULAR").isNotNull() & (F.col("VLR_VENDA") > 0) & (F.col("QUANTIDADE") > 0)
     ).select("LINE_ID", "EAN_REGULAR", (F.col("VLR_VENDA") / F.col("QUANTIDADE")).cast("double").alias("PRECO"))
-    medians = exact_medians(lines, "EAN_REGULAR", "PRECO").where(F.col("N") >= min_lines)
+    medians = exact_medians(lines, "EAN_REGULAR", "PRECO", row_estimate=sell_out.count()).where(F.col("N") >= min_lines)
     out = lines.join(medians, "EAN_REGULAR")
     far = (F.col("PRECO") > factor * F.col("MEDIANA")) | (F.col("PRECO") < F.col("MEDIANA") / factor)
     return out.where(far).select("LINE_ID", "EAN_REGULAR", "PRECO", "MEDIANA")

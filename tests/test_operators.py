@@ -90,3 +90,13 @@ def test_ean_alias_groups_follow_links(spark):
     focus = spark.createDataFrame([("HC", "1", "2; 3", 1), ("FR", "3", " 4 ", 2), ("PC", "9", None, 3)], FOCUS_SCHEMA)
     got = {r["EAN"]: (r["GRUPO"], r["TAMANHO"]) for r in ean_alias_groups(catalog, focus).collect()}
     assert got == {"1": ("1", 4), "2": ("1", 4), "3": ("1", 4), "4": ("1", 4), "5": ("5", 1), "9": ("9", 1)}
+
+
+def test_range_partitions_grow_with_rows(spark):
+    from sellscope.operators.ids import partitions_for
+
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert partitions_for(spark, None) == base
+    assert partitions_for(spark, 10) == base
+    assert partitions_for(spark, 5_000_000_000) == 5000
+    assert partitions_for(spark, 2500, rows_per_partition=100) == max(base, 25)
