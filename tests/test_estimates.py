@@ -118,3 +118,20 @@ def test_price_outliers_against_brute_force(spark):
     for line, (price, median) in expected.items():
         assert got[line] == pytest.approx((price, median))
     assert {1000, 1001, 2100, 5} <= set(got)
+
+
+def test_propensity_is_a_probability_per_enabled_store(spark, sf001):
+    act = _activation(spark, sf001)
+    scored = outlook.activation_propensity(act)
+    assert scored.where((F.col("PROBABILIDADE") < 0) | (F.col("PROBABILIDADE") > 1)).count() == 0
+    pairs = act.where("TIPO_VLR = 'FATURAMENTO'").select("CNPJ", "BU").distinct().count()
+    assert scored.count() == pairs == scored.select("CNPJ", "BU").distinct().count()
+
+
+def test_forecast_falls_back_to_the_mean_with_little_history(spark):
+    rows = [("HC", "FATURAMENTO", 2025, 11, 100.0, 0.0), ("HC", "FATURAMENTO", 2025, 12, 300.0, 0.0)]
+    ytd = spark.createDataFrame(rows, "BU string, TIPO_VLR string, ANO long, MES_NUM long, VALOR double, YTD double")
+    targets = spark.createDataFrame([], "KPI string, BU string, UNIDADE_DE_MEDIDA string, GANHO_100 double, GANHO_50 double, GANHO_30 double")
+    got = outlook.revenue_forecast(ytd, targets, horizon=2).orderBy("HORIZONTE").collect()
+    assert [(r["ANO"], r["MES_NUM"], float(r["PREVISAO"])) for r in got] == [(2026, 1, 200.0), (2026, 2, 200.0)]
+    assert all(r["META"] is None and r["PCT_META"] is None for r in got)
