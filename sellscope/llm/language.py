@@ -188,7 +188,7 @@ def label_column(model: LanguageModel, text: Column) -> Column:
     return label(text)
 
 
-def fit_languages(documents: DataFrame, max_per_language: int = 2_000, script_share: float = 0.01) -> LanguageModel:
+def fit_languages(documents: DataFrame, max_per_language: int = 1_000, script_share: float = 0.01) -> LanguageModel:
     """Learn from the text and lang of at most ``max_per_language`` documents of each language."""
     known = documents.where("doc_id is not null and lang is not null and text is not null")
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellscope.sources.tables import read_table
@@ -128,12 +128,11 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_per_class: int = 5_
     """Fit on at most ``max_per_class`` documents of each label (0 bad, 1 good)."""
     marked = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
     counts = {r["label"]: r["n"] for r in marked.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    by_hash = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = marked.withColumn("_rank", F.row_number().over(by_hash)).where(F.col("_rank") <= max_per_class).drop("_rank")
+    bad, good = (marked.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class) for k in (0, 1))
     # at most 2 * max_per_class rows of two numbers, so small enough to broadcast
     rows = (
         documents.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")
+        .join(F.broadcast(bad.union(good)), "doc_id")
         .select("label", features_column(F.col("text")).alias("x"))
         .toPandas()
     )
