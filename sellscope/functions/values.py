@@ -39,17 +39,27 @@ def _finite(x: Column) -> Column:
 def cents(c) -> Column:
     """Double amount rounded to cents half-to-even on its binary value, as decimal(18,2).
 
-    Null, NaN and infinite amounts become 0.00.
+    Null, NaN and infinite amounts become 0.00. An amount too large for the type is an error,
+    so that no sum silently misses it.
     """
     x = _col(c).cast("double")
+    too_large = F.raise_error(F.concat(F.lit("amount out of range: "), x.cast("string"))).cast("decimal(18,2)")
+    return F.when(_finite(x) & (F.abs(x) >= 1e16), too_large).otherwise(_cents_or_zero(x))
+
+
+def _cents_or_zero(x: Column) -> Column:
     rounded = (F.rint(x * 100) / 100).try_cast("decimal(18,2)")
     return F.coalesce(F.when(_finite(x), rounded), F.lit(0).cast("decimal(18,2)"))
 
 
 def int_or_zero(c) -> Column:
-    """Numeric value truncated toward zero as bigint; null, non-finite or overflow give 0."""
-    x = _col(c).cast("double")
-    return F.coalesce(F.when(_finite(x), x.try_cast("long")), F.lit(0).cast("long"))
+    """Value truncated toward zero as bigint; null, non-finite or overflow give 0.
+
+    Whole numbers beyond the exact range of doubles keep every digit.
+    """
+    x = _col(c).try_cast("double")
+    exact = F.when(F.abs(x) < float(1 << 53), x.try_cast("long")).otherwise(_col(c).try_cast("decimal(38,0)").try_cast("long"))
+    return F.coalesce(F.when(_finite(x), exact), F.lit(0).cast("long"))
 
 
 def strip_ws(c) -> Column:
@@ -64,15 +74,14 @@ def lenient_int(c) -> Column:
     'inf', blank and null -> 0.
     """
     s = strip_ws(_col(c).cast("string"))
-    x = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
-    return int_or_zero(x)
+    return int_or_zero(F.when(s.rlike(NUMBER_PATTERN), s))
 
 
 def lenient_money(c) -> Column:
     """Text cell parsed as a decimal number and rounded to cents; otherwise 0.00."""
     s = strip_ws(_col(c).cast("string"))
     x = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
-    return cents(x)
+    return _cents_or_zero(x)
 
 
 def pad_id(c, width: int = 14) -> Column:

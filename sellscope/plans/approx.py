@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellscope.functions import cents
 from sellscope.operators.dedup import first_per_key
 from sellscope.plans.lines import bu_lines, current_lines, in_calendar
 from sellscope.sources.tables import read_table
@@ -35,7 +36,7 @@ def approx_ticket_quantiles(lines: DataFrame, store_registry: DataFrame, accurac
         "CNPJ", "CLASSIFICACAO_PDV"
     )
     valued = lines.where(F.col("VLR_VENDA").isNotNull()).join(classes, "CNPJ", "left")
-    q = F.percentile_approx("VLR_VENDA", [0.5, 0.9], accuracy)
+    q = F.percentile_approx(cents("VLR_VENDA"), [0.5, 0.9], accuracy)
     agg = valued.groupBy("CLASSIFICACAO_PDV", "BU").agg(F.count(F.lit(1)).alias("N"), q.alias("_q"))
     return agg.select(
         "CLASSIFICACAO_PDV", "BU", "N",

@@ -25,8 +25,10 @@ DEFAULT_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 def month_close(ano="ANO", mes="MES_NUM", days: int = CLOSE_DAYS) -> Column:
     """00:00 UTC of the first day of the month after (ano, mes), plus ``days`` days."""
-    first = F.make_timestamp(F.col(ano).cast("int"), F.col(mes).cast("int"), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    return F.timestamp_add("DAY", F.lit(days), F.timestamp_add("MONTH", F.lit(1), first))
+    # plain arithmetic, as adding months or days would follow the session's time zone
+    year, month = (F.col(ano) + F.floor(F.col(mes) / 12)).cast("int"), (F.col(mes) % 12 + 1).cast("int")
+    after = F.make_timestamp(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    return F.timestamp_micros(F.unix_micros(after) + days * 86_400_000_000)
 
 
 def whole_days_after(ts: Column, deadline: Column) -> Column:

@@ -28,19 +28,18 @@ def _from_index(m):
     return F.floor(m / 12).cast("long"), (m % 12 + 1).cast("long")
 
 
-def revenue_forecast(ytd: DataFrame, kpi_targets: DataFrame, horizon: int = 3, window: int = 12) -> DataFrame:
+def revenue_forecast(ytd: DataFrame, kpi_targets: DataFrame, horizon: int = 3) -> DataFrame:
     """BU, ANO, MES_NUM, HORIZONTE, PREVISAO, META, PCT_META for the next ``horizon`` months."""
     fat = ytd.where(F.col("TIPO_VLR") == "FATURAMENTO").select("BU", month_index().alias("_m"), F.col("VALOR").cast("double").alias("_y"))
     last = fat.groupBy("BU").agg(F.max("_m").alias("_last"))
-    recent = fat.join(last, "BU").where(F.col("_m") > F.col("_last") - window)
-    fit = recent.groupBy("BU", "_last").agg(
+    fit = fat.join(last, "BU").groupBy("BU", "_last").agg(
         F.regr_slope("_y", "_m").alias("_slope"), F.regr_intercept("_y", "_m").alias("_icpt"),
         F.avg("_y").alias("_mean"), F.count(F.lit(1)).alias("_n"),
     )
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("HORIZONTE"))
     target_m = F.col("_last") + F.col("HORIZONTE")
     trend = F.col("_icpt") + F.col("_slope") * target_m
-    pred = F.when(F.col("_n") >= 3, trend).otherwise(F.col("_mean"))
+    pred = F.when(F.col("_n") >= 3, trend).otherwise(F.col("_mean"))  # two points are no trend
     targets = kpi_targets.where((F.col("KPI") == "FATURAMENTO") & F.col("BU").isNotNull()).groupBy("BU").agg(
         F.max(F.when(~F.isnan("GANHO_100"), F.col("GANHO_100"))).alias("_t")
     )
@@ -84,7 +83,8 @@ def activation_propensity(act: DataFrame, prior_weight: float = 6.0, until=None)
     prev = fat.select("CNPJ", "BU", F.col("_m").alias("_pm"), F.col("_a").alias("_p2"))
     # one aggregate row: broadcasting it is bounded
     cur = per_store.join(F.broadcast(last_m), F.col("_seen") == F.col("_last"))
-    cur = cur.join(prev, ["CNPJ", "BU"], "left").where(F.col("_pm").isNull() | (F.col("_pm") == F.col("_last") - 1))
+    prev = prev.withColumnRenamed("_pm", "_last").withColumn("_last", F.col("_last") + 1)
+    cur = cur.join(prev, ["CNPJ", "BU", "_last"], "left")
     cur = cur.groupBy("CNPJ", "BU", "_hits", "_months", "_p1", "_last").agg(F.max("_p2").alias("_p2"))
     scored = cur.join(base, "BU", "left").join(trans, ["BU", "_p1", "_p2"], "left")
     prior = F.coalesce("_p_state", "_p_bu", F.lit(0.0))

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sellscope.functions import cents, int_or_zero, lenient_int, lenient_money, normalize_header, normalize_header_col, strip_ws
+from sellscope.functions.values import cents, int_or_zero, lenient_int
+from sellscope.plans.history import month_close
 
 
 def _eval(spark, values, expr, kind="string"):
@@ -86,3 +88,28 @@ def test_pad_id(spark):
 
     values = ["57000445", "00000057000445", "123456789012345", "12.345.678/0001-99", None, "1 "]
     assert _eval(spark, values, pad_id) == ["00000057000445", "00000057000445", "123456789012345", "12.345.678/0001-99", None, "1 "]
+
+
+def test_large_whole_numbers_keep_every_digit(spark):
+    row = spark.range(1).select(
+        int_or_zero(F.lit(9007199254740993)).alias("a"), lenient_int(F.lit("9007199254740993")).alias("b"), int_or_zero(F.lit(-3.9)).alias("c")
+    ).first()
+    assert tuple(row) == (9007199254740993, 9007199254740993, -3)
+
+
+def test_amount_out_of_range_is_an_error(spark):
+    with pytest.raises(Exception, match="amount out of range"):
+        spark.range(1).select(cents(F.lit(2e16))).collect()
+
+
+def test_month_close_ignores_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    frame = spark.createDataFrame([(2024, 12), (2025, 2)], "ANO long, MES_NUM long")
+    try:
+        found = []
+        for name in ("UTC", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            found.append([r[0] for r in frame.select(F.unix_seconds(month_close())).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == [[1739145600, 1744243200]] * 2  # 10 February and 10 April 2025, 00:00 UTC
