@@ -8,7 +8,8 @@ Almost equal lines are found by a segment join. Cut a line into ``max_edits + 1`
 whoever is within ``max_edits`` of it must hold at least one segment unchanged, at
 nearly the same place. Every distinct line therefore enters an index with its own segments and
 probes the index with its substrings at the few places where a segment of a line of each
-possible length can lie. Candidates are confirmed by a banded edit distance that keeps
+possible length can lie. A small sieve of the rest of the line travels along, so that the many
+variants of one text do not all become candidates of each other. Candidates are confirmed by a banded edit distance that keeps
 one bit per diagonal in whole numbers. Everything runs in DataFrame functions.
 
 Defined results: lines under ``min_chars`` characters are left alone, as short headings and
@@ -31,37 +32,57 @@ MAX_EDITS = 1
 MIN_CHARS = 20
 
 
-def _segment(length: Column, i: int, segments: int) -> tuple[Column, Column]:
-    """Start (from 1) and length of segment ``i`` (from 0): the later segments take the remainder."""
-    base, longer = F.floor(length / segments).cast("int"), (length % segments).cast("int")
-    extra = F.greatest(F.lit(0), F.lit(i) - (F.lit(segments) - longer))
-    return base * i + extra + 1, base + (F.lit(i) >= F.lit(segments) - longer).cast("int")
+Place = tuple[int, Column, Column]  # number of a segment, and start (from 1) and size of a substring
 
 
-def index_keys(line: Column, max_edits: int) -> list[Column]:
-    """One hash for each segment of a line, together with the line's length."""
-    n = F.length(line)
-    keys = []
-    for i in range(max_edits + 1):
-        start, size = _segment(n, i, max_edits + 1)
-        keys.append(F.xxhash64(F.substr(line, start, size), F.lit(i), n))
-    return keys
+def _segments(length: Column, max_edits: int) -> list[Place]:
+    """``max_edits + 1`` equal segments; the last also takes the remainder."""
+    size = (length / (max_edits + 1)).cast("int")
+    return [(i, size * i + 1, size if i < max_edits else length - size * i) for i in range(max_edits + 1)]
 
 
-def probe_keys(line: Column, max_edits: int) -> list[Column]:
-    """Hashes of the substrings that can equal a segment of a line that is up to ``max_edits`` shorter.
+def _places(shorter_length: Column, shorter: int, max_edits: int) -> list[Place]:
+    """All substrings that can equal a segment of a line of ``shorter_length`` characters.
 
-    With segment i unchanged, at most i edits lie before it or at most ``max_edits - i`` after
-    it, which leaves few places to look at.
+    The line looked at is ``shorter`` characters longer. With segment i unchanged, at most i
+    edits lie before it or at most ``max_edits - i`` after it, which leaves few places.
     """
-    keys = []
-    for shorter in range(max_edits + 1):
-        n = F.length(line) - shorter
-        for i in range(max_edits + 1):
-            start, size = _segment(n, i, max_edits + 1)
-            for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1):
-                keys.append(F.when(start + shift > 0, F.xxhash64(F.substr(line, start + shift, size), F.lit(i), n)))
-    return keys
+    return [
+        (i, start + shift, size)
+        for i, start, size in _segments(shorter_length, max_edits)
+        for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1)
+    ]
+
+
+def _sieve(rest: Column, places: list[Place]) -> Column:
+    """One of 64 bits for each of the given substrings."""
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(F.substr(rest, s, n), F.lit(j)), F.lit(64)).cast("int")) for j, s, n in places]
+    return reduce(lambda x, y: x.bitwiseOR(y), bits)
+
+
+def _first_probe(max_edits: int) -> int:
+    """With one edit, lines of equal length can only share segments in place: the index entries probe for them."""
+    return 1 if max_edits == 1 else 0
+
+
+def with_entries(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Adds ``index`` and ``probe``, arrays of (key, sieve), to lines with their ``size``.
+
+    The key is a hash of one segment and the length of the line it belongs to. Without that
+    segment two lines are still within ``max_edits``, so their rests share a segment too, and
+    their sieves a bit.
+    """
+    size = F.col("size")
+    wanted = [("index", size, p, 0) for p in _segments(size, max_edits)]
+    wanted += [("probe", size - shorter, p, shorter) for shorter in range(_first_probe(max_edits), max_edits + 1) for p in _places(size - shorter, shorter, max_edits)]
+    parts, entries = {}, {"index": [], "probe": []}
+    for k, (kind, length, (i, start, width), shorter) in enumerate(wanted):
+        parts[f"key_{k}"] = F.xxhash64(F.substr("line", start, width), F.lit(i), length)
+        parts[f"rest_{k}"] = F.concat(F.substr("line", F.lit(1), start - 1), F.substr("line", start + width))
+        rest_length = F.length(f"rest_{k}") - shorter
+        inner = _segments(rest_length, max_edits) if kind == "index" else _places(rest_length, shorter, max_edits)
+        entries[kind].append(F.struct(F.col(f"key_{k}").alias("key"), _sieve(F.col(f"rest_{k}"), inner).alias("sieve")))
+    return lines.withColumns(parts).select(*lines.columns, *[F.array(*e).alias(kind) for kind, e in entries.items()])
 
 
 def _common_start(a: Column, b: Column) -> Column:
@@ -133,23 +154,26 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
         .withColumns({"line_key": F.xxhash64("line"), "size": F.length("line")})
     )
     place = F.struct("doc", "doc_key", "position")
-    keys = F.array(*index_keys(F.col("line"), max_edits), *probe_keys(F.col("line"), max_edits))
     (
-        lines.select("line_key", "size", F.struct("doc", "doc_key", "position", keys.alias("keys")).alias("first"))
+        with_entries(lines, max_edits)
+        .select("line_key", "size", F.struct("doc", "doc_key", "position", "index", "probe").alias("first"))
         .groupBy("line_key", "size").agg(F.min("first").alias("first"), F.count("*").alias("n"))
         .write.parquet(f"{root}/distinct")
     )
     distinct = spark.read.parquet(f"{root}/distinct")
 
-    own = max_edits + 1
-    indexed = distinct.select(F.explode(F.slice("first.keys", 1, own)).alias("key"), F.col("line_key").alias("a"))
-    probing = distinct.select(F.explode(F.array_distinct(F.slice("first.keys", own + 1, 1_000_000))).alias("key"), F.col("line_key").alias("b"))
-    pairs = indexed.join(probing, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    indexed = distinct.select(F.inline("first.index"), F.col("line_key").alias("a"))
+    probes = F.concat("first.index", "first.probe") if _first_probe(max_edits) else F.col("first.probe")
+    probing = distinct.select(F.inline(probes), F.col("line_key").alias("b")).withColumnRenamed("sieve", "probe_sieve")
+    pairs = (
+        indexed.join(probing, (indexed["key"] == probing["key"]) & (F.col("a") != F.col("b")) & (F.col("sieve").bitwiseAND(F.col("probe_sieve")) != 0))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    )
     pairs.write.parquet(f"{root}/pairs")
     pairs = spark.read.parquet(f"{root}/pairs")
 
     named = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    places = distinct.join(named, "line_key").select("line_key", "first.doc", "first.doc_key", "first.position")
+    places = distinct.join(named, "line_key").select("line_key", "first.doc", "first.doc_key", "first.position").hint("merge")
     texts = (
         _numbered(documents).select("doc_key", "text").join(places, "doc_key")
         .select("line_key", F.struct("doc", "doc_key", "position").alias("place"), F.get(F.split("text", "\n"), F.col("position")).alias("line"))

@@ -12,7 +12,8 @@
    compared with all tiles of the group.
 5. The confirmed links give the final components.
 
-With the default bands, a pair at a similarity of 0.8 is missed as a candidate with a
+Joins with tables that grow with the documents are merge joins at every size, so that small and
+large corpora run alike. With the default bands, a pair at a similarity of 0.8 is missed as a candidate with a
 chance of three in a million.
 
 Defined results: a text that is null or without words has an empty set and is linked with
@@ -71,6 +72,7 @@ def tile_links(nodes: list, texts: list[str], known: list, size: int, percent: i
     """Links that connect all similar texts of one tile, without repeating known connections.
 
     ``known`` names the component that each node is already in (equal values are connected).
+    Every linked node gets one link, to the least node that it is connected with in this tile.
     """
     hashes = universal_hashes(BANDS * ROWS)
     sets = [shingle_set(t, size) for t in texts]
@@ -83,7 +85,6 @@ def tile_links(nodes: list, texts: list[str], known: list, size: int, percent: i
             x = parent[x]
         return x
 
-    links = []
     for i in range(1, len(nodes)):
         likeness = (signs[:i] == signs[i]).mean(1)
         for j in np.argsort(-likeness, kind="stable"):
@@ -92,24 +93,30 @@ def tile_links(nodes: list, texts: list[str], known: list, size: int, percent: i
             a, b = find(known[i]), find(known[j])
             if a != b and similar(sets[i], sets[j], percent):
                 parent[a] = b
-                links.append((nodes[i], nodes[j]))
-    return links
+    least = {}
+    for node, component in sorted(zip(nodes, known, strict=True)):
+        least.setdefault(find(component), node)
+    return [(node, least[find(component)]) for node, component in zip(nodes, known, strict=True) if least[find(component)] != node]
 
 
 def _links_by_tile(members: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Confirmed links within each tile of ``members`` (tile, node, known)."""
+    """Confirmed links (u, v) within each tile of ``members`` (tile, whole, node, known).
+
+    ``whole`` marks tiles that hold their entire group; their links already are its components.
+    """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tile, rows = None, []
 
         def close():
-            return pd.DataFrame(tile_links(*map(list, zip(*rows, strict=True)), size, percent) if len(rows) > 1 else [], columns=["u", "v"], dtype="int64")
+            links = tile_links(*map(list, zip(*rows, strict=True)), size, percent) if len(rows) > 1 else []
+            return pd.DataFrame(links, columns=["u", "v"], dtype="int64").assign(whole=tile is not None and tile[1])
 
         for batch in batches:
-            for key, node, text, known in zip(batch["tile"], batch["node"], batch["text"], batch["known"], strict=True):
-                if key != tile:
+            for key, whole, node, text, known in zip(batch["tile"], batch["whole"], batch["node"], batch["text"], batch["known"], strict=True):
+                if (key, whole) != tile:
                     yield close()
-                    tile, rows = key, []
+                    tile, rows = (key, whole), []
                 rows.append((node, text, known))
         yield close()
 
@@ -117,12 +124,12 @@ def _links_by_tile(members: DataFrame, documents: DataFrame, size: int, percent:
     return (
         texts.join(members, "node")
         .repartition("tile").sortWithinPartitions("tile", "node")
-        .select("tile", "node", "text", "known")
-        .mapInPandas(compare, "u long, v long")
+        .select("tile", "whole", "node", "text", "known")
+        .mapInPandas(compare, "u long, v long, whole boolean")
     )
 
 
-def _remaining_tiles(groups: DataFrame, tiles: DataFrame, components: DataFrame) -> DataFrame:
+def _remaining_tiles(tiles: DataFrame, components: DataFrame) -> DataFrame:
     """Tiles that compare what is outside a group's main component with all of that group."""
     placed = tiles.join(components, "node", "left").select("group", "part", "parts", "node", F.coalesce("component", "node").alias("known")).distinct()
     sizes = placed.groupBy("group", "known").agg(F.countDistinct("node").alias("n"))
@@ -133,7 +140,7 @@ def _remaining_tiles(groups: DataFrame, tiles: DataFrame, components: DataFrame)
     left = rest.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     right = placed.join(chunks, "group").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     both = left.select("group", "part", "chunk", "node", "known").union(right.select("group", "part", "chunk", "node", "known")).distinct()
-    return both.select(F.xxhash64("group", "part", "chunk").alias("tile"), "node", "known")
+    return both.select(F.xxhash64("group", "part", "chunk").alias("tile"), F.lit(False).alias("whole"), "node", "known")
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -157,12 +164,12 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     linkable = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = stored(linkable.groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("node")), "classes")
     entries = (
-        linkable.join(classes.select(F.col("node").alias("doc_id"), "set_a", "set_b"), ["doc_id", "set_a", "set_b"])
+        linkable.join(classes.select(F.col("node").alias("doc_id"), "set_a", "set_b").hint("merge"), ["doc_id", "set_a", "set_b"])
         .select(F.col("doc_id").alias("node"), F.posexplode("bands").alias("band", "bucket"))
         .select("node", F.xxhash64("band", "bucket").alias("bucket"))
     )
     shared = entries.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    candidates = entries.join(shared, "bucket").where("node != least").select(F.col("node").alias("u"), F.col("least").alias("v")).distinct()
+    candidates = entries.join(shared.hint("merge"), "bucket").where("node != least").select(F.col("node").alias("u"), F.col("least").alias("v")).distinct()
     groups = stored(star_components(candidates).withColumnRenamed("component", "group"), "groups")
 
     parts = groups.groupBy("group").agg(F.ceil(F.count("*") / TILE).alias("parts"))
@@ -171,14 +178,16 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     tiles = stored(tiles.select("group", "node", "parts", "part").union(centres.select("group", "node", "parts", "part")).distinct(), "tiles")
     # a repeated doc_id with another text would put a node in a tile twice; one row per class is enough
     texts = documents.where("doc_id is not null")
-    members = tiles.select(F.xxhash64("group", "part").alias("tile"), "node", F.col("node").alias("known"))
+    members = tiles.select(F.xxhash64("group", "part").alias("tile"), (F.col("parts") == 1).alias("whole"), "node", F.col("node").alias("known")).hint("merge")
     links = stored(_links_by_tile(members, texts, size, percent), "links")
-    components = star_components(links)
+    components = links.where("whole").select(F.col("u").alias("node"), F.col("v").alias("component"))
     large = tiles.where("parts > 1")
     if not large.isEmpty():
-        more = stored(_links_by_tile(_remaining_tiles(groups, large, components), texts, size, percent), "more_links")
-        if not more.isEmpty():
-            components = star_components(links.union(more))
+        parted = links.where("not whole").select("u", "v")
+        # stored first, as Spark then knows their size: what remains is little, and rarely worth a shuffle of all texts
+        remaining = stored(_remaining_tiles(large, star_components(parted)), "remaining")
+        more = stored(_links_by_tile(remaining, texts, size, percent), "more_links")
+        components = components.union(star_components(parted.union(more.select("u", "v"))))
 
     labels = classes.join(components, "node", "left").select("n_shingles", "set_a", "set_b", F.coalesce("component", "node").alias("component"))
     return (
