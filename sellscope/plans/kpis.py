@@ -21,6 +21,7 @@ from sellscope.operators.dedup import first_per_key
 from sellscope.plans.catalog import barcode_units, enrich_catalog, first_threshold
 from sellscope.plans.lines import bu_lines, current_lines, in_calendar, with_amounts
 from sellscope.plans.stores import programme_stores
+from sellscope.session import scratch_path
 from sellscope.sources.tables import read_table
 
 VALUE_TYPES = ("VENDA", "FATURAMENTO")
@@ -125,7 +126,7 @@ def activation(values: DataFrame, store_registry: DataFrame, activation_minimums
     long = wide.select("CNPJ", "CNPJ_REDE", "TIPO", "CLASSIFICACAO_PDV", "BU", "ANO", "MES_NUM", F.inline(pairs))
     minimums = first_threshold(activation_minimums).withColumnRenamed("META_POSITIVADA", "META")
     # one row per distinct BU text of a fixed-size sheet: proven small
-    out = long.join(F.broadcast(minimums), "BU", "left")
+    out = long.join(minimums, "BU", "left")
     positive = (F.col("VALOR") > 0) & (F.col("VALOR") >= F.coalesce(F.col("META"), F.lit(0)))
     return out.select(
         "CNPJ", "CNPJ_REDE", "TIPO", "CLASSIFICACAO_PDV", "BU", "ANO", "MES_NUM", "TIPO_VLR", "VALOR", "META",
@@ -510,7 +511,10 @@ def long_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def activation_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _activation(spark, base_dir)
+    """Write the consolidated activation table and return it."""
+    path = scratch_path(spark, "activation")
+    _activation(spark, base_dir).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def revenue_ytd_job(spark: SparkSession, base_dir: str) -> DataFrame:

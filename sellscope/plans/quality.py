@@ -35,8 +35,7 @@ def _flag_membership(df: DataFrame, key: str, keys: DataFrame, flag: str) -> Dat
 
 def split_by_catalog(sell_out: DataFrame, product_catalog: DataFrame) -> DataFrame:
     """Every current line once, with NA_BASE = its exact barcode is in the catalog."""
-    lines = current_lines(sell_out).select("LINE_ID", "EAN_REGULAR")
-    return _flag_membership(lines, "EAN_REGULAR", product_catalog.select("EAN_REGULAR"), "NA_BASE")
+    return _flag_membership(current_lines(sell_out), "EAN_REGULAR", product_catalog.select("EAN_REGULAR"), "NA_BASE")
 
 
 def validate_customers(sell_out: DataFrame, store_registry: DataFrame) -> DataFrame:
@@ -133,7 +132,7 @@ def threshold_conflicts(activation_minimums: DataFrame) -> DataFrame:
         F.max(valid).alias("MAXIMO"),
     )
     applied = first_threshold(activation_minimums).withColumnRenamed("META_POSITIVADA", "APLICADO")
-    return agg.join(F.broadcast(applied), "BU", "left").select("BU", "LINHAS", "VALORES", "MINIMO", "MAXIMO", "APLICADO")
+    return agg.join(applied, "BU", "left").select("BU", "LINHAS", "VALORES", "MINIMO", "MAXIMO", "APLICADO")
 
 
 def orphan_focus_skus(focus_skus: DataFrame, product_catalog: DataFrame) -> DataFrame:
@@ -242,13 +241,16 @@ def resend_report(sell_out: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs (spark, base_dir)
 
+def _written_by(rows: DataFrame, flag: str, path: str) -> DataFrame:
+    """Write rows once, in one folder per value of ``flag``, and read them back."""
+    rows.write.partitionBy(flag).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def split_by_catalog_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the lines inside and outside the catalog as two tables; return both, flagged."""
+    """Write the lines inside and outside the catalog to a folder each; return both, flagged."""
     flagged = split_by_catalog(read_table(spark, base_dir, "sell_out"), read_table(spark, base_dir, "product_catalog"))
-    out = scratch_path(spark, "split-by-catalog")
-    flagged.where("NA_BASE").write.mode("overwrite").parquet(f"{out}/inside")
-    flagged.where(~F.col("NA_BASE")).write.mode("overwrite").parquet(f"{out}/outside")
-    return spark.read.parquet(f"{out}/inside").unionByName(spark.read.parquet(f"{out}/outside"))
+    return _written_by(flagged, "NA_BASE", scratch_path(spark, "split-by-catalog")).select("LINE_ID", "EAN_REGULAR", "NA_BASE")
 
 
 def validate_customers_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -260,14 +262,9 @@ def top_unregistered_buyers_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def validate_sell_out_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write valid lines to a clean table and failing lines to a quarantine table."""
+    """Write valid lines (``VALIDO=true``) and a quarantine with the reasons (``VALIDO=false``)."""
     checked = validate_sell_out(read_table(spark, base_dir, "sell_out"))
-    out = scratch_path(spark, "validate-sell-out")
-    checked.where("VALIDO").drop("MOTIVO", "VALIDO").write.mode("overwrite").parquet(f"{out}/clean")
-    checked.where(~F.col("VALIDO")).drop("VALIDO").write.mode("overwrite").parquet(f"{out}/quarantine")
-    clean = spark.read.parquet(f"{out}/clean").select("LINE_ID", "LOADED_AT", F.lit(True).alias("VALIDO"), F.lit(None).cast("string").alias("MOTIVO"))
-    bad = spark.read.parquet(f"{out}/quarantine").select("LINE_ID", "LOADED_AT", F.lit(False).alias("VALIDO"), "MOTIVO")
-    return clean.unionByName(bad)
+    return _written_by(checked, "VALIDO", scratch_path(spark, "validate-sell-out")).select("LINE_ID", "LOADED_AT", "VALIDO", "MOTIVO")
 
 
 def cnpj_format_issues_job(spark: SparkSession, base_dir: str) -> DataFrame:

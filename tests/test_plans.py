@@ -15,7 +15,7 @@ def _plan(df):
     return out.getvalue()
 
 
-@pytest.mark.parametrize("job", [kpis.activation_job, kpis.kpi_by_bu_job, kpis.attainment_scorecard_job, quality.price_outliers_job,
+@pytest.mark.parametrize("job", [kpis._activation, kpis.kpi_by_bu_job, kpis.attainment_scorecard_job, quality.price_outliers_job,
                                  history.restated_months_job, reconcile.reconcile_flag_summary_job])
 def test_no_python_and_no_cartesian(spark, sf001, job):
     plan = _plan(job(spark, sf001))
