@@ -125,7 +125,9 @@ def mix_sources(
         drawn.join(last, [*names, "bucket"]).withColumn("upto", F.col("before") + F.sum("tokens").over(within))
         .where("upto > rest").groupBy(*names).agg(F.min("place").alias("limit"))
     )
-    chosen = plan.join(cut, names, "left").select(*names, "full", F.coalesce("limit", F.lit(0)).alias("limit"))
+    plan.join(cut, names, "left").select(*names, "full", F.coalesce("limit", F.lit(0)).alias("limit")).write.parquet(f"{root}/chosen")
+    # read back, its size is known: while it is small, Spark sends it to the documents instead of moving them by leaf
+    chosen = spark.read.parquet(f"{root}/chosen")
     passes = F.col("full") + (place < F.col("limit")).cast("long")
     return (
         documents.select(*[c.alias(n) for n, c in values.items()], "doc_id", tokens.alias("tokens"), documents_in)
