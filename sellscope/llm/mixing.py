@@ -25,7 +25,6 @@ from sellscope.sources.tables import read_table
 LEVELS = ("domain", "lang", "source")
 # Tables and lists teach less per token than running text; English is the main language.
 WEIGHTS = {"domain": {"prose": 9.0, "table": 1.0}, "lang": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
-ROWS_PER_BUCKET = 50_000
 
 
 def count_words(text: Column) -> Column:
@@ -107,19 +106,22 @@ def mix_sources(
     leaf_budgets(leaves, names, weights, target_tokens, max_epochs).select(
         *names,
         F.floor(F.col("budget") / F.col("supply") + 1e-9).alias("full"),
-        F.ceil(F.col("rows") / ROWS_PER_BUCKET).alias("buckets"),
+        F.ceil(F.sqrt("rows")).alias("buckets"),
         "budget", "supply",
     ).withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("full") * F.col("supply"))).write.parquet(f"{root}/leaves")
     plan = spark.read.parquet(f"{root}/leaves")
 
     # A leaf's prefix: whole buckets of the hash range first, then single rows of the bucket where it ends.
+    # With as many buckets as rows in a bucket, neither step sorts more than the square root of a leaf's rows.
     draw = F.xxhash64(F.lit(seed), F.col("full"), F.col("doc_id"))
     bucket = F.floor((F.shiftrightunsigned(draw, 11) / F.lit(float(1 << 53))) * F.col("buckets"))
     place = F.shiftrightunsigned(draw, 11)
     drawn = sizes.join(plan, names).select(*names, "tokens", "rest", bucket.alias("bucket"), place.alias("place"))
     so_far = Window.partitionBy(*names).orderBy("bucket")
     filled = drawn.groupBy(*names, "rest", "bucket").agg(F.sum("tokens").alias("tokens")).withColumn("upto", F.sum("tokens").over(so_far))
-    last = filled.where("upto > rest and upto - tokens <= rest").select(*names, "bucket", (F.col("upto") - F.col("tokens")).alias("before"))
+    # written, as the join would otherwise gather all rows of a leaf where the window left this one
+    filled.where("upto > rest and upto - tokens <= rest").select(*names, "bucket", (F.col("upto") - F.col("tokens")).alias("before")).write.parquet(f"{root}/last")
+    last = spark.read.parquet(f"{root}/last")
     within = Window.partitionBy(*names).orderBy("place")
     cut = (
         drawn.join(last, [*names, "bucket"]).withColumn("upto", F.col("before") + F.sum("tokens").over(within))
