@@ -17,8 +17,9 @@ from sellscope.session import scratch_path
 
 def _least_around(pairs: DataFrame) -> DataFrame:
     """(v, m) for pairs (u, v): m is the least node among u and all v paired with it."""
-    least = pairs.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return pairs.join(least, "u")
+    least = pairs.groupBy("u").agg(F.min("v").alias("m")).select((-F.col("u")).alias("key"), F.least("u", "m").alias("m"))
+    # with a key of its own the join shuffles both sides, so Spark can split the many edges of a busy node
+    return pairs.withColumn("key", -F.col("u")).join(least, "key").drop("key")
 
 
 def _round(edges: DataFrame) -> DataFrame:
