@@ -30,6 +30,7 @@ from sellscope.sources.tables import read_table
 
 MAX_EDITS = 1
 MIN_CHARS = 20
+FILTER_BITS = 1 << 26  # size of the filters below: 8 MB at most, whatever the number of documents
 
 
 Place = tuple[int, Column, Column]  # number of a segment, and start (from 1) and size of a substring
@@ -140,6 +141,23 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     ))
 
 
+def _with_listed(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """Adds ``listed``: false only if the document's doc_key is surely not among ``keys``.
+
+    A bitmap of hashed keys of fixed size is sent to the documents, so that most texts that a join
+    would not match are never shuffled. The join itself stays exact.
+    """
+
+    def slot(df: DataFrame) -> DataFrame:
+        place = F.pmod("doc_key", F.lit(FILTER_BITS)) + 1
+        return df.withColumns({"slot": F.bitmap_bucket_number(place), "bit": F.bitmap_bit_position(place)})
+
+    bitmap = slot(keys.select("doc_key")).groupBy("slot").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substr("bits", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    listed = F.coalesce(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1, F.lit(False))
+    return slot(documents).join(F.broadcast(bitmap), "slot", "left").select(*documents.columns, listed.alias("listed"))
+
+
 def _numbered(documents: DataFrame) -> DataFrame:
     return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"), F.xxhash64("doc_id", "text").alias("doc_key"), "text")
 
@@ -173,9 +191,10 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     pairs = spark.read.parquet(f"{root}/pairs")
 
     named = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    places = distinct.join(named, "line_key").select("line_key", "first.doc", "first.doc_key", "first.position").hint("merge")
+    distinct.join(named, "line_key").select("line_key", "first.doc", "first.doc_key", "first.position").write.parquet(f"{root}/places")
+    places = spark.read.parquet(f"{root}/places")
     texts = (
-        _numbered(documents).select("doc_key", "text").join(places, "doc_key")
+        _with_listed(_numbered(documents).select("doc_key", "text"), places).where("listed").join(places.hint("merge"), "doc_key")
         .select("line_key", F.struct("doc", "doc_key", "position").alias("place"), F.get(F.split("text", "\n"), F.col("position")).alias("line"))
         .dropDuplicates(["line_key"])
     )
@@ -204,12 +223,17 @@ def without_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min
 
     ``removed_lines`` has the positions of the lines taken out (empty if none were).
     """
-    removed = repeated_lines(documents, max_edits, min_chars).groupBy("doc_key").agg(F.sort_array(F.collect_set("position")).alias("positions"))
+    spark = documents.sparkSession
+    path = scratch_path(spark, "removed-lines")
+    repeated_lines(documents, max_edits, min_chars).groupBy("doc_key").agg(F.sort_array(F.collect_set("position")).alias("positions")).write.parquet(path)
+    removed = spark.read.parquet(path)
     keyed = documents.select(F.xxhash64("doc_id", "text").alias("doc_key"), F.struct(*documents.columns).alias("document"))
     lines = F.split("document.text", "\n")
     kept = bind(lines, lambda x: F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("positions")), lambda i: x[i]), "\n"))
     text = F.when(F.col("positions").isNull(), F.col("document.text")).otherwise(kept)
-    return keyed.join(removed, "doc_key", "left").select(
+    marked = _with_listed(keyed, removed)
+    whole = marked.where("not listed").withColumn("positions", F.lit(None).cast("array<int>"))
+    return marked.where("listed").join(removed, "doc_key", "left").unionByName(whole).select(
         *[text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns],
         F.coalesce("positions", F.array().cast("array<int>")).alias("removed_lines"),
     )
