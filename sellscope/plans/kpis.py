@@ -22,6 +22,7 @@ from sellscope.plans.catalog import barcode_units, enrich_catalog, first_thresho
 from sellscope.plans.lines import bu_lines, current_lines, in_calendar, with_amounts
 from sellscope.plans.stores import programme_stores
 from sellscope.session import scratch_path
+from sellscope.sinks.exports import export_tables
 from sellscope.sources.tables import read_table
 
 VALUE_TYPES = ("VENDA", "FATURAMENTO")
@@ -215,7 +216,7 @@ def item_activation(facts: DataFrame) -> DataFrame:
     return known.select("CNPJ", "EAN_REGULAR", "ANO", "MES_NUM", "UNIDADES", (F.col("UNIDADES") >= 3).alias("ATIVADO"))
 
 
-def _assortment_inputs(product_catalog, focus_skus, focus_categories, store_registry):
+def assortment_inputs(product_catalog, focus_skus, focus_categories, store_registry):
     """Barcode attributes from its first enriched catalog row, and non-wholesale store units."""
     enriched = enrich_catalog(product_catalog, focus_skus, focus_categories)
     first = first_per_key(enriched.where(F.col("EAN_REGULAR").isNotNull()), ["EAN_REGULAR"], ["SOURCE_FILE", "SOURCE_ROW"])
@@ -237,7 +238,7 @@ def _zero_fill(counts: DataFrame, items: DataFrame, months) -> DataFrame:
 def weighted_assortment_kpi(items: DataFrame, product_catalog, focus_skus, focus_categories, store_registry,
                             months=None, inputs=None) -> DataFrame:
     """Distinct activated (store, focus barcode) pairs per BU and month."""
-    barcodes, stores = inputs or _assortment_inputs(product_catalog, focus_skus, focus_categories, store_registry)
+    barcodes, stores = inputs or assortment_inputs(product_catalog, focus_skus, focus_categories, store_registry)
     months = months if months is not None else month_list(items)
     pairs = (
         items.where("ATIVADO")
@@ -252,7 +253,7 @@ def weighted_assortment_kpi(items: DataFrame, product_catalog, focus_skus, focus
 def numeric_assortment_kpi(items: DataFrame, product_catalog, focus_skus, focus_categories, store_registry,
                            months=None, inputs=None) -> DataFrame:
     """Distinct (store, category) pairs activated in the month or the month before."""
-    barcodes, stores = inputs or _assortment_inputs(product_catalog, focus_skus, focus_categories, store_registry)
+    barcodes, stores = inputs or assortment_inputs(product_catalog, focus_skus, focus_categories, store_registry)
     months = months if months is not None else month_list(items)
     hits = (
         items.where("ATIVADO")
@@ -271,6 +272,34 @@ def numeric_assortment_kpi(items: DataFrame, product_catalog, focus_skus, focus_
 KPI_SOURCES = ("FATURAMENTO", "COBERTURA PONDERADA", "COBERTURA NUMERICA", "SORTIMENTO PONDERADO", "SORTIMENTO NUMERICO")
 
 
+def target_tiers() -> list:
+    """T100, T50 and T30: the payout tiers of a target row in cents (null stays null)."""
+
+    def tier(c):
+        x = F.col(c).cast("double")
+        return F.when(x.isNotNull() & ~F.isnan(x), cents(x))
+
+    return [tier(f"GANHO_{share}").alias(f"T{share}") for share in (100, 50, 30)]
+
+
+def with_attainment(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys``, target, REALIZADO, percent attained, met flag and payout tier reached."""
+    real, meta = F.col("REALIZADO"), F.col("T100")
+
+    def reached(t):
+        return F.col(t).isNotNull() & (F.col(t) != 0) & (real >= F.col(t))
+
+    faixa = F.when(reached("T100"), 100).when(reached("T50"), 50).when(reached("T30"), 30).otherwise(0)
+    return df.select(
+        *keys,
+        meta.cast("decimal(18,2)").alias("META"),
+        "REALIZADO",
+        F.when(meta.isNotNull() & (meta != 0), real.cast("double") / meta.cast("double")).alias("PCT"),
+        F.coalesce(meta.isNotNull() & (meta > 0) & (real >= meta), F.lit(False)).alias("ATINGIDO"),
+        faixa.cast("long").alias("FAIXA"),
+    )
+
+
 def attainment_scorecard(kpi_targets: DataFrame, ytd: DataFrame, act: DataFrame, weighted_sku: DataFrame, numeric_ppa: DataFrame,
                          months=None) -> DataFrame:
     """Target, actual, percent attained, met flag and payout tier per KPI, BU and month.
@@ -289,32 +318,15 @@ def attainment_scorecard(kpi_targets: DataFrame, ytd: DataFrame, act: DataFrame,
     )
     months = months if months is not None else month_list(ytd)
 
-    def tier(c):
-        x = F.col(c).cast("double")
-        return F.when(x.isNotNull() & ~F.isnan(x), cents(x))
-
     # exact repeats of a target row count once; rounding comes after
     targets = kpi_targets.where(F.col("BU").isNotNull() & F.col("KPI").isin(*KPI_SOURCES)).distinct().select(
-        "KPI", "BU", tier("GANHO_100").alias("T100"), tier("GANHO_50").alias("T50"), tier("GANHO_30").alias("T30")
+        "KPI", "BU", *target_tiers()
     )
     grid = with_months(targets, months)
     joined = grid.join(actual, ["KPI", "BU", "ANO", "MES_NUM"], "left").withColumn(
         "REALIZADO", F.coalesce(F.col("REALIZADO"), F.lit(0)).cast(MONEY)
     )
-    real, meta = F.col("REALIZADO"), F.col("T100")
-
-    def reached(t):
-        return F.col(t).isNotNull() & (F.col(t) != 0) & (real >= F.col(t))
-
-    faixa = F.when(reached("T100"), 100).when(reached("T50"), 50).when(reached("T30"), 30).otherwise(0)
-    return joined.select(
-        "KPI", "BU", "ANO", "MES_NUM",
-        meta.cast("decimal(18,2)").alias("META"),
-        "REALIZADO",
-        F.when(meta.isNotNull() & (meta != 0), real.cast("double") / meta.cast("double")).alias("PCT"),
-        F.coalesce(meta.isNotNull() & (meta > 0) & (real >= meta), F.lit(False)).alias("ATINGIDO"),
-        faixa.cast("long").alias("FAIXA"),
-    )
+    return with_attainment(joined, ["KPI", "BU", "ANO", "MES_NUM"])
 
 
 def sales_force_breakdown(lines: DataFrame) -> DataFrame:
@@ -517,6 +529,15 @@ def activation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def export_kpi_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the three KPI result tables under their documented names; report rows written per table."""
+    root = scratch_path(spark, "kpi-tables")
+    values = _values(spark, base_dir)
+    general = export_tables({"base_df_geral": _activation(spark, base_dir, values)}, root)
+    act = spark.read.parquet(f"{root}/base_df_geral")
+    return general.unionByName(export_tables({"dataframe_KIP_final": kpi_by_store_class(act), "principal_kpi": kpi_by_bu(revenue_ytd(values), act)}, root))
+
+
 def revenue_ytd_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue_ytd(_values(spark, base_dir))
 
@@ -562,7 +583,7 @@ def attainment_scorecard_job(spark: SparkSession, base_dir: str) -> DataFrame:
     stores, minimums = _t(spark, base_dir, "store_registry", "activation_minimums")
     # revenue and activation share the months with lines; both assortments share the item months
     months, item_months = month_list(values), month_list(items)
-    inputs = _assortment_inputs(*tables)
+    inputs = assortment_inputs(*tables)
     return attainment_scorecard(
         read_table(spark, base_dir, "kpi_targets"),
         revenue_ytd(values),
