@@ -51,7 +51,7 @@ def test_kpi_tables_are_written_whole(spark, sf001):
 
 def test_repaired_keys(spark):
     # ids and barcodes made up for the test
-    sales = [(1, "123.450/0019-\u00a0", " 78 "), (2, "000001234500190", "78"), (3, "00000123450019", "78"), (4, None, ""), (5, "1a", "78")]
+    sales = [(1, "123.450/019-\u00a0", " 78 "), (2, "000001234500190", "78"), (3, "00000123450019", "78"), (4, None, ""), (5, "1a", "78")]
     sell_out = spark.createDataFrame(sales, "LINE_ID long, CNPJ string, EAN_REGULAR string").withColumn("LOADED_AT", F.lit(1))
     stores = spark.createDataFrame([("00000123450019",), ("1a",), (None,)], "CNPJ string")
     got = recovery.repair_sell_out(sell_out, stores, spark.createDataFrame([("78",)], "EAN_REGULAR string"))
