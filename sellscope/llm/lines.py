@@ -1,16 +1,18 @@
 """Removing lines that repeat, exactly or almost, across and within documents.
 
-Two lines are alike if at most ``max_edits`` characters must be changed, added or removed
-between them. A line stays where it first occurs (by doc_id and position); it is removed
-wherever it repeats, and everywhere if a line that is alike, but not equal, occurs earlier.
-
-Almost equal lines are found by a segment join. Cut a line into ``max_edits + 1`` segments:
-whoever is within ``max_edits`` of it must hold at least one segment unchanged, at
-nearly the same place. Every distinct line therefore enters an index with its own segments and
-probes the index with its substrings at the few places where a segment of a line of each
-possible length can lie. A small sieve of the rest of the line travels along, so that the many
-variants of one text do not all become candidates of each other. Candidates are confirmed by a banded edit distance that keeps
-one bit per diagonal in whole numbers. Everything runs in DataFrame functions.
+Two lines are alike if few characters must be changed, added or removed between them: how many
+may be grows with the length of the shorter line (``EDITS``). A line stays where it first occurs
+(by doc_id and position); it is removed wherever it repeats, and everywhere if a line that is
+alike, but not equal, occurs earlier.
+
+Almost equal lines are found by a segment join. For k edits, take k + 1 segments of equal width
+from the shorter line, one half of them counted from its start and the other from its end. The
+edits must leave one segment unchanged that has no more edits between it and its own end of
+the line than there are segments, so it lies in the longer line at nearly the same distance from
+that end. Every distinct line therefore enters an index with its own segments and probes the
+index with its substrings at these few places. The width is rounded, so that lines of similar
+length share it. Candidates are confirmed by a banded edit distance that keeps one bit per
+diagonal in whole numbers. Everything runs in DataFrame functions.
 
 Defined results: lines under ``min_chars`` characters are left alone, as short headings and
 list marks repeat rightly. A null text stays null. Rows that repeat a document as a whole
@@ -28,62 +30,55 @@ from sellscope.llm.fingerprints import bind
 from sellscope.session import scratch_path
 from sellscope.sources.tables import read_table
 
-MAX_EDITS = 1
+EDITS = {20 * n: n for n in range(1, 9)}  # edits allowed from a length on: one for 20 characters
 MIN_CHARS = 20
 FILTER_BITS = 1 << 26  # size of the filters below: 8 MB at most, whatever the number of documents
 
 
-Place = tuple[int, Column, Column]  # number of a segment, and start (from 1) and size of a substring
+def _allowed(size: Column, edits: dict[int, int]) -> Column:
+    """Edits allowed between a line of ``size`` characters and a longer one."""
+    return F.coalesce(*[F.when(size >= least, F.lit(n)) for least, n in sorted(edits.items(), reverse=True)], F.lit(0))
 
 
-def _segments(length: Column, max_edits: int) -> list[Place]:
-    """``max_edits + 1`` equal segments; the last also takes the remainder."""
-    size = (length / (max_edits + 1)).cast("int")
-    return [(i, size * i + 1, size if i < max_edits else length - size * i) for i in range(max_edits + 1)]
+def _places(edits: int, shifted: bool) -> Column:
+    """(segment, from_end, shift) of the segments, or of all substrings that can equal one."""
+    from_start = edits // 2 + 1
+    return F.array(*[
+        F.struct(F.lit(i).alias("segment"), F.lit(from_end).alias("from_end"), F.lit(shift).alias("shift"))
+        for from_end, count in ((False, from_start), (True, edits + 1 - from_start))
+        for i in range(count)
+        for shift in (range(-i, i + 1) if shifted else [0])
+    ])
 
 
-def _places(shorter_length: Column, shorter: int, max_edits: int) -> list[Place]:
-    """All substrings that can equal a segment of a line of ``shorter_length`` characters.
-
-    The line looked at is ``shorter`` characters longer. With segment i unchanged, at most i
-    edits lie before it or at most ``max_edits - i`` after it, which leaves few places.
-    """
-    return [
-        (i, start + shift, size)
-        for i, start, size in _segments(shorter_length, max_edits)
-        for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1)
-    ]
+def _grid(size: Column, edits: dict[int, int]) -> Column:
+    """Number of edits and width of the segments for a line of ``size`` characters; the width keeps three binary digits."""
+    allowed = _allowed(size, edits)
+    width = F.floor(size / (allowed + 1)).cast("int")
+    low = F.greatest(F.length(F.bin(width)) - 3, F.lit(0))
+    return F.struct(allowed.alias("edits"), F.call_function("shiftleft", F.call_function("shiftright", width, low), low).alias("width"))
 
 
-def _sieve(rest: Column, places: list[Place]) -> Column:
-    """One of 64 bits for each of the given substrings."""
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(F.substr(rest, s, n), F.lit(j)), F.lit(64)).cast("int")) for j, s, n in places]
-    return reduce(lambda x, y: x.bitwiseOR(y), bits)
+def with_entries(lines: DataFrame, edits: dict[int, int]) -> DataFrame:
+    """Adds ``index`` and ``probe``, arrays of keys, to lines with their ``size``.
 
+    A key is a hash of a substring, its segment and the grid. The line probes for all lines that are
+    as long or shorter by the allowed edits.
+    """
+    most = max(edits.values())
 
-def _first_probe(max_edits: int) -> int:
-    """With one edit, lines of equal length can only share segments in place: the index entries probe for them."""
-    return 1 if max_edits == 1 else 0
-
+    def keys(grid: Column, shifted: bool) -> Column:
+        def key(p: Column) -> Column:
+            near = grid["width"] * p["segment"] + 1
+            far = F.col("size") - grid["width"] * (p["segment"] + 1) + 1
+            return F.xxhash64(F.substr("line", F.when(p["from_end"], far).otherwise(near) + p["shift"], grid["width"]), p["segment"], p["from_end"], grid["edits"], grid["width"])
 
-def with_entries(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Adds ``index`` and ``probe``, arrays of (key, sieve), to lines with their ``size``.
+        return F.transform(F.get(F.array(*[_places(n, shifted) for n in range(most + 1)]), grid["edits"]), key)
 
-    The key is a hash of one segment and the length of the line it belongs to. Without that
-    segment two lines are still within ``max_edits``, so their rests share a segment too, and
-    their sieves a bit.
-    """
-    size = F.col("size")
-    wanted = [("index", size, p, 0) for p in _segments(size, max_edits)]
-    wanted += [("probe", size - shorter, p, shorter) for shorter in range(_first_probe(max_edits), max_edits + 1) for p in _places(size - shorter, shorter, max_edits)]
-    parts, entries = {}, {"index": [], "probe": []}
-    for k, (kind, length, (i, start, width), shorter) in enumerate(wanted):
-        parts[f"key_{k}"] = F.xxhash64(F.substr("line", start, width), F.lit(i), length)
-        parts[f"rest_{k}"] = F.concat(F.substr("line", F.lit(1), start - 1), F.substr("line", start + width))
-        rest_length = F.length(f"rest_{k}") - shorter
-        inner = _segments(rest_length, max_edits) if kind == "index" else _places(rest_length, shorter, max_edits)
-        entries[kind].append(F.struct(F.col(f"key_{k}").alias("key"), _sieve(F.col(f"rest_{k}"), inner).alias("sieve")))
-    return lines.withColumns(parts).select(*lines.columns, *[F.array(*e).alias(kind) for kind, e in entries.items()])
+    shortest = F.greatest(F.col("size") - _allowed(F.col("size"), edits), F.lit(0))
+    grids = F.array_distinct(F.transform(F.sequence(shortest, "size"), lambda n: _grid(n, edits)))
+    index = bind(_grid(F.col("size"), edits), lambda g: keys(g, False))
+    return lines.withColumn("index", index).withColumn("probe", F.array_distinct(F.flatten(F.transform(grids, lambda g: keys(g, True)))))
 
 
 def _common_start(a: Column, b: Column) -> Column:
@@ -96,8 +91,8 @@ def _common_start(a: Column, b: Column) -> Column:
     )
 
 
-def _band_reaches(p: Column, t: Column, edits: int) -> Column:
-    """Whether two arrays of characters are within ``edits``, one bit per diagonal of the band.
+def _band_reaches(p: Column, t: Column, edits: int, allowed: Column) -> Column:
+    """Whether two arrays of characters are within ``allowed`` edits, one bit per diagonal of a band for ``edits``.
 
     State e holds a bit for each diagonal on which the characters read so far can be matched with
     at most e edits.
@@ -110,21 +105,24 @@ def _band_reaches(p: Column, t: Column, edits: int) -> Column:
             lambda x, y: x.bitwiseOR(y),
             [F.when(F.get(p, j + d) == F.get(t, j), F.lit(1 << (d + edits)).cast("long")).otherwise(F.lit(0).cast("long")) for d in range(-edits, edits + 1)],
         )
-        new = [state[0].bitwiseAND(equal)]
-        for e in range(1, edits + 1):
-            changed = state[e - 1].bitwiseOR(F.shiftright(state[e - 1], 1)).bitwiseOR(F.shiftleft(new[e - 1], 1))
-            new.append(state[e].bitwiseAND(equal).bitwiseOR(changed).bitwiseAND(F.lit(mask).cast("long")))
-        return F.array(*new)
+        def following(equal: Column) -> Column:
+            new = [state[0].bitwiseAND(equal)]
+            for e in range(1, edits + 1):
+                changed = state[e - 1].bitwiseOR(F.shiftright(state[e - 1], 1)).bitwiseOR(F.shiftleft(new[e - 1], 1))
+                new.append(state[e].bitwiseAND(equal).bitwiseOR(changed).bitwiseAND(F.lit(mask).cast("long")))
+            return F.array(*new)
+
+        return bind(equal, following)
 
     places = F.filter(F.sequence(F.lit(0), F.size(t)), lambda j: j < F.size(t))
     last = F.aggregate(places, F.array(*[F.lit(s).cast("long") for s in start]), step)
     diagonal = F.size(p) - F.size(t) + edits
     wanted = F.when(diagonal.between(0, 2 * edits), F.pow(F.lit(2), diagonal).cast("long")).otherwise(F.lit(0).cast("long"))
-    return last[edits].bitwiseAND(wanted) != 0
+    return last[allowed].bitwiseAND(wanted) != 0
 
 
-def within_edits(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether the edit distance of two strings is at most ``max_edits``.
+def within_edits(a: Column, b: Column, max_edits: int, allowed: Column | None = None) -> Column:
+    """Whether the edit distance of two strings is at most ``allowed``, itself at most ``max_edits`` (and that if not given).
 
     Equal starts and ends never need an edit, so the band only runs over what lies between.
     """
@@ -135,9 +133,10 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     def letters(text: Column) -> Column:
         return F.filter(F.split(text, ""), lambda c: c != "")
 
+    limit = F.lit(max_edits) if allowed is None else allowed
     whole = F.struct(a.alias("a"), b.alias("b"))
     return bind(bind(bind(whole, between), between), lambda m: bind(
-        F.struct(letters(m["a"]).alias("a"), letters(m["b"]).alias("b")), lambda c: _band_reaches(c["a"], c["b"], max_edits)
+        F.struct(letters(m["a"]).alias("a"), letters(m["b"]).alias("b")), lambda c: _band_reaches(c["a"], c["b"], max_edits, limit)
     ))
 
 
@@ -162,8 +161,12 @@ def _numbered(documents: DataFrame) -> DataFrame:
     return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"), F.xxhash64("doc_id", "text").alias("doc_key"), "text")
 
 
-def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(doc_key, position) of every line to remove; positions count from 0."""
+def repeated_lines(documents: DataFrame, max_edits: int | dict[int, int] = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """(doc_key, position) of every line to remove; positions count from 0.
+
+    ``max_edits`` is one number for all lines, or one for each least length.
+    """
+    edits = {0: max_edits} if isinstance(max_edits, int) else max_edits
     spark = documents.sparkSession
     root = scratch_path(spark, "lines")
     lines = (
@@ -173,18 +176,18 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     )
     place = F.struct("doc", "doc_key", "position")
     (
-        with_entries(lines, max_edits)
-        .select("line_key", "size", F.struct("doc", "doc_key", "position", "index", "probe").alias("first"))
+        lines.select("line_key", "size", F.struct("doc", "doc_key", "position", "line").alias("first"))
         .groupBy("line_key", "size").agg(F.min("first").alias("first"), F.count("*").alias("n"))
         .write.parquet(f"{root}/distinct")
     )
     distinct = spark.read.parquet(f"{root}/distinct")
 
-    indexed = distinct.select(F.inline("first.index"), F.col("line_key").alias("a"))
-    probes = F.concat("first.index", "first.probe") if _first_probe(max_edits) else F.col("first.probe")
-    probing = distinct.select(F.inline(probes), F.col("line_key").alias("b")).withColumnRenamed("sieve", "probe_sieve")
+    entries = with_entries(distinct.select("line_key", "size", "first.line"), edits)
+    indexed = entries.select(F.explode("index").alias("key"), F.col("line_key").alias("a"), F.col("size").alias("size_a"))
+    probing = entries.select(F.explode("probe").alias("key"), F.col("line_key").alias("b"), F.col("size").alias("size_b"))
+    longer = F.col("size_b") - F.col("size_a")
     pairs = (
-        indexed.join(probing, (indexed["key"] == probing["key"]) & (F.col("a") != F.col("b")) & (F.col("sieve").bitwiseAND(F.col("probe_sieve")) != 0))
+        indexed.join(probing, (indexed["key"] == probing["key"]) & (F.col("a") != F.col("b")) & (longer >= 0) & (longer <= _allowed(F.col("size_a"), edits)))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
     pairs.write.parquet(f"{root}/pairs")
@@ -199,9 +202,10 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
         .dropDuplicates(["line_key"])
     )
     left, right = (texts.select(F.col("line_key").alias(k), F.struct("place", "line").alias(f"line_{k}")) for k in ("a", "b"))
+    allowed = _allowed(F.least(F.length("line_a.line"), F.length("line_b.line")), edits)
     alike = (
         pairs.join(left, "a").join(right, "b")
-        .where(within_edits(F.col("line_a.line"), F.col("line_b.line"), max_edits))
+        .where(within_edits(F.col("line_a.line"), F.col("line_b.line"), max(edits.values()), allowed))
         .select(F.when(F.col("line_a.place") < F.col("line_b.place"), F.col("b")).otherwise(F.col("a")).alias("line_key"))
         .distinct().withColumn("late", F.lit(True))
     )
@@ -218,7 +222,7 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     )
 
 
-def without_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, max_edits: int | dict[int, int] = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """The documents with their columns, ``text`` without repeated lines, and ``removed_lines``.
 
     ``removed_lines`` has the positions of the lines taken out (empty if none were).

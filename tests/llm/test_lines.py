@@ -55,6 +55,25 @@ def test_matches_brute_force(spark, edits):
     assert {r["doc_id"]: r["text"] for r in got.collect()} == expected(documents, edits, 12)
 
 
+def test_longer_lines_may_differ_more(spark):
+    rng = random.Random(7)
+    base = ["".join(rng.choice("abcdé 🙂") for _ in range(n)) for n in (22, 38, 41, 59, 62, 79, 81, 90, 127, 161, 400)]
+    documents = [(i, edited(rng, base[i % len(base)], rng.randint(0, 10))) for i in range(200)]
+    first = {}
+    for doc_id, line in documents:
+        first.setdefault(line, doc_id)
+    allowed = {(a, b): min(8, min(len(a), len(b)) // 20) for a in first for b in first if first[a] < first[b] and abs(len(a) - len(b)) <= 8}
+    near = {b for (a, b), n in allowed.items() if distance(a, b) <= n}
+    got = without_repeated_lines(spark.createDataFrame(documents, "doc_id long, text string"))
+    assert {r["doc_id"] for r in got.collect() if r["text"]} == {i for i, x in documents if len(x) < 20 or (x not in near and first[x] == i)}
+
+
+def test_one_word_replaced_in_a_long_line(spark):
+    line = "The committee will meet again in the large hall on the first Monday of every month to hear reports"
+    documents = spark.createDataFrame([(1, line), (2, line.replace("hear", "read"))], "doc_id long, text string")
+    assert [r["text"] for r in without_repeated_lines(documents).orderBy("doc_id").collect()] == [line, ""]
+
+
 def test_keeps_other_columns_and_whole_repeated_rows(spark):
     rows = [(1, "a line that is long enough", 5, 7), (1, "a line that is long enough", 5, 7), (None, "a line that is long enough", 5, 7)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, position int, line_key long")
