@@ -43,19 +43,25 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 @lru_cache(maxsize=2)
 def load_encoding(folder: str):
-    """The byte-level vocabulary of ``byte_bpe_50k``, read from its rank file."""
+    """The byte-level vocabulary of ``byte_bpe_50k``: ranks from its rank file, added tokens from its JSON file."""
     import base64
+    import json
 
     import tiktoken
 
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def document_ids(text: str | None, folder: str) -> np.ndarray:
-    """Token ids of a whole text and the end mark, as little-endian 32-bit numbers."""
-    ids = load_encoding(folder).encode_to_numpy(text or "")
+    """Token ids of a whole text and the end mark, as little-endian 32-bit numbers.
+
+    An added token that is written out in the text gets its own id.
+    """
+    ids = load_encoding(folder).encode_to_numpy(text or "", allowed_special="all")
     return np.append(ids, END_ID).astype("<u4")
 
 

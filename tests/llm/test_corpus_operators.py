@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions and round trips on small made-up rows."""
 
+import os
 import random
 
 import numpy as np
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sellscope.llm import near_duplicates
 from sellscope.llm.chat import chat_examples, escape, read_turns, unescape
-from sellscope.llm.packing import best_fit_decreasing, cut, least_sequences
+from sellscope.llm.packing import best_fit_decreasing, cut, document_ids, least_sequences
 from sellscope.llm.top_neighbours import top_neighbours, whole_numbers
 from sellscope.llm.warc import parse_warc, read_arc
 
@@ -42,6 +43,11 @@ def test_neighbours_match_brute_force(spark):
     assert len(got) == 15
 
 
+def test_added_tokens_in_a_text_get_their_own_id():
+    # made-up text that holds the vocabulary's end mark
+    assert document_ids("a<|endoftext|>b", os.environ["TOKENIZER_DIR"]).tolist() == [64, 50256, 65, 2]
+
+
 def test_packing_fits_and_respects_the_bound():
     lengths = np.random.default_rng(2).integers(1, 101, 500)
     sequence, offset, fill = best_fit_decreasing(lengths, 100)
