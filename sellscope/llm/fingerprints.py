@@ -7,7 +7,9 @@ around it; the anchors' positions align passages between documents. The fingerpr
 the ``SIZE`` least anchor hashes, and the likeness of two fingerprints estimates how much of
 their anchors two documents share.
 
-Words rather than characters keep the cost per text low enough for whole corpora.
+Words end at white space. Scripts that are written without spaces, and runs of more than ``LONGEST``
+characters, have no such words; there every character counts as a word, read together with the
+``AHEAD`` characters after it. One edit then changes a few k-mers, not a whole sentence.
 
 Defined results: a null text is an empty text, and its fingerprint is the empty string. A
 text with fewer than ``K`` words has one anchor, its whole word sequence. Two empty
@@ -24,6 +26,13 @@ from pyspark.sql import functions as F
 
 K, S = 3, 1
 SIZE = 64
+LONGEST = 32
+AHEAD = 5
+# Thai, Lao, Tibetan and Burmese; Khmer; Japanese and Chinese
+UNSPACED = r"\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+_SINGLE = rf"(?:[{UNSPACED}]|\S(?=\S{{{LONGEST}}}))"
+_SPACED = rf"[^\s{UNSPACED}]+"
+WORD = rf"(?=({_SINGLE}\S{{0,{AHEAD}}}|{_SPACED}))(?:{_SINGLE}|{_SPACED})"  # group 1 may reach beyond the match
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -33,7 +42,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def anchors(text: Column, k: int = K, s: int = S) -> Column:
     """Chosen k-mers of a text, in order: an array of (position, hash); positions count words from 0."""
-    hashes = F.transform(F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != ""), lambda w: F.xxhash64(w))
+    hashes = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(1)), lambda w: F.xxhash64(w))
 
     def inner(h: Column, i: Column, j: int) -> Column:
         return h[i + j] if s == 1 else F.xxhash64(*[h[i + j + x] for x in range(s)])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sellscope.llm import near_duplicates
 from sellscope.llm.chat import chat_examples, escape, read_turns, unescape
+from sellscope.llm.fingerprints import anchors, likeness, sketch
 from sellscope.llm.packing import best_fit_decreasing, cut, document_ids, least_sequences
 from sellscope.llm.top_neighbours import top_neighbours, whole_numbers
 from sellscope.llm.warc import parse_warc, read_arc
@@ -43,6 +44,18 @@ def test_neighbours_match_brute_force(spark):
     assert len(got) == 15
 
 
+def test_texts_without_spaces_keep_their_likeness_after_an_edit(spark):
+    # made-up texts: random characters of one script
+    rng = random.Random(4)
+    texts = ["".join(chr(rng.randrange(low, high)) for _ in range(400)) for low, high in ((0x4E00, 0x9FA5), (0x3041, 0x3096), (0x0E01, 0x0E2E), (0x61, 0x7A))]
+    rows = [(t, t[:200] + "x" + t[201:], "".join(rng.sample(t, len(t)))) for t in texts]
+    of = {c: sketch(anchors(F.col(c))) for c in ("text", "edited", "other")}
+    got = spark.createDataFrame(rows, "text string, edited string, other string").select(
+        likeness(of["text"], of["edited"]).alias("edited"), likeness(of["text"], of["other"]).alias("other")
+    )
+    assert all(r["edited"] > 0.8 and r["other"] < 0.1 for r in got.collect())
+
+
 def test_added_tokens_in_a_text_get_their_own_id():
     # made-up text that holds the vocabulary's end mark
     assert document_ids("a<|endoftext|>b", os.environ["TOKENIZER_DIR"]).tolist() == [64, 50256, 65, 2]
