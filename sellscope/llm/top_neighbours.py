@@ -53,7 +53,7 @@ def tile_scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
 
 def best_of_tile(scores: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query position, id, score) of the k best per row; ``ids`` ascend, which settles ties."""
-    scores = np.where(query_ids[:, None] == ids[None, :], np.iinfo(np.int64).min, scores)
+    scores = np.where(query_ids[:, None] == ids[None, :], np.iinfo(np.int64).min + 1, scores)  # the least number that can be negated
     k = min(k, len(ids))
     edge = -np.partition(-scores, k - 1, axis=1)[:, k - 1 : k]
     above, level = scores > edge, scores == edge

@@ -44,6 +44,17 @@ def test_neighbours_match_brute_force(spark):
     assert len(got) == 15
 
 
+def test_a_query_does_not_take_one_of_its_own_places(spark):
+    vectors = spark.createDataFrame([(i, [i, 1]) for i in range(10)], "vec_id long, v array<long>")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        got = top_neighbours(vectors, F.col("vec_id") == 9, k=5).orderBy("rank").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [r["vec_id"] for r in got] == [8, 7, 6, 5, 4]
+
+
 def test_texts_without_spaces_keep_their_likeness_after_an_edit(spark):
     # made-up texts: random characters of one script
     rng = random.Random(4)
