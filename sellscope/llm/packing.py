@@ -25,35 +25,18 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellscope.llm.tokens import text_ids
 from sellscope.session import scratch_path
 from sellscope.sources.tables import read_table
 
 END_ID = 2
 ROWS_PER_PARTITION = 20_000
-# The split rule that belongs to the byte-level vocabulary.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@lru_cache(maxsize=2)
-def load_encoding(folder: str):
-    """The byte-level vocabulary of ``byte_bpe_50k``: ranks from its rank file, added tokens from its JSON file."""
-    import base64
-    import json
-
-    import tiktoken
-
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
-        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def document_ids(text: str | None, folder: str) -> np.ndarray:
@@ -61,8 +44,7 @@ def document_ids(text: str | None, folder: str) -> np.ndarray:
 
     An added token that is written out in the text gets its own id.
     """
-    ids = load_encoding(folder).encode_to_numpy(text or "", allowed_special="all")
-    return np.append(ids, END_ID).astype("<u4")
+    return np.append(text_ids(text or "", folder), END_ID).astype("<u4")
 
 
 def cut(n: int, capacity: int) -> list[tuple[int, int]]:
