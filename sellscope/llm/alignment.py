@@ -40,7 +40,8 @@ from sellscope.sources.tables import read_table
 RANGE = 1 << 16  # characters
 FAN_IN = 8  # fragments joined at once
 FREQUENT = 1 << 20  # pairs of ids whose counts are sent to all tasks: 24 MB
-LINKS = 1 << 22  # links counted at once
+LINKS = 1 << 20  # links counted at once
+_ID = "<u2"  # both vocabularies have fewer than 65,536 ids
 _CUT = re.compile(r"(?<=\w) (?=\w)")  # neither vocabulary has tokens that reach over such a space from the left
 _ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, a binary, b binary"
 
@@ -110,7 +111,8 @@ def _written(size: int) -> list[str]:
 
 def closed(a: Tokens, b: Tokens, common: np.ndarray) -> Groups:
     """The groups of tokens that end at the ``common`` places, the last of which ends them all."""
-    ends = np.union1d(a.ends, b.ends)  # each stretch between two ends lies in one token of either side
+    ends = np.sort(np.concatenate([a.ends, b.ends]), kind="stable")
+    ends = ends[np.append(ends[1:] > ends[:-1], True)]  # each stretch between two ends lies in one token of either side
     links = a.ids[np.searchsorted(a.ends, ends)], b.ids[np.searchsorted(b.ends, ends)]
     group_a, group_b = np.searchsorted(common, a.ends), np.searchsorted(common, b.ends)
     size = max(16, int(max(a.ids.max(), b.ids.max())).bit_length())
@@ -180,7 +182,7 @@ def byte_ranges(text: str, size: int) -> Iterator[tuple[str, int, int, int]]:
 
 def _row(row: int, doc_id: int | None, groups: Groups) -> tuple:
     digest = hashlib.sha256(groups.text.encode()).hexdigest() if groups.n else ""
-    return row, doc_id, groups.n_a, groups.n_b, groups.n, len(groups.a), digest, groups.a.astype("<u4").tobytes(), groups.b.astype("<u4").tobytes()
+    return row, doc_id, groups.n_a, groups.n_b, groups.n, len(groups.a), digest, groups.a.astype(_ID).tobytes(), groups.b.astype(_ID).tobytes()
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
@@ -261,7 +263,7 @@ def _links(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
     upto = np.cumsum(batch["n_links"].to_numpy()) // LINKS
     for k in np.unique(upto):
         at = np.flatnonzero(upto == k)
-        a, b = (np.frombuffer(b"".join(batch[c].iloc[at]), "<u4").astype(np.int64) for c in ("a", "b"))
+        a, b = (np.frombuffer(b"".join(batch[c].iloc[at]), _ID).astype(np.int64) for c in ("a", "b"))
         yield at, np.repeat(at, batch["n_links"].to_numpy()[at]), a << 32 | b
 
 
