@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +53,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/sellscope-{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def deleted_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark deletes the shuffle files of every query when it ends.
+
+    For jobs of several large steps that each write their result; otherwise the files of all steps
+    stay until the garbage collector finds them.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
