@@ -11,11 +11,15 @@ edits must leave one segment unchanged that has no more edits between it and its
 the line than there are segments, so it lies in the longer line at nearly the same distance from
 that end. Every distinct line therefore enters an index with its own segments and probes the
 index with its substrings at these few places. The width is rounded, so that lines of similar
-length share it. Candidates are confirmed by a banded edit distance that keeps one bit per
-diagonal in whole numbers. Everything runs in DataFrame functions.
-
-Defined results: lines under ``min_chars`` characters are left alone, as short headings and
-list marks repeat rightly. A null text stays null. Rows that repeat a document as a whole
+length share it. Lines that share a key become candidates only if their counts of a few common letters
+allow it, as an edit adds at most one letter and takes away one. More letters are counted before texts
+are compared. Candidates are confirmed by a banded edit distance that keeps one bit per diagonal in
+whole numbers. Lines are joined in ``SLICES`` classes of
+length, one after the other, and each class's shuffle files are deleted at its end. Everything runs
+in DataFrame functions.
+
+Defined results: blank lines are left alone; lines under ``min_chars`` characters are only compared for
+equality, as little of them would be left unchanged. A null text stays null. Rows that repeat a document as a whole
 (same id, same text) are treated alike. Documents without an id count as the last ones.
 """
 
@@ -27,11 +31,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellscope.llm.fingerprints import bind
-from sellscope.session import scratch_path
+from sellscope.session import deleted_shuffles, scratch_path
 from sellscope.sources.tables import read_table
 
 EDITS = {20 * n: n for n in range(1, 9)}  # edits allowed from a length on: one for 20 characters
 MIN_CHARS = 20
+LETTERS = "eaionst"  # counted in every line; any choice keeps the result right
+MORE_LETTERS = "abcdefghijklmnopqrstuvwxyzáéíóúñäöüß ,.0123456789"  # counted in lines that have candidates
+SLICES = 4  # classes of line length that are joined one after the other
 FILTER_BITS = 1 << 26  # size of the filters below: 8 MB at most, whatever the number of documents
 
 
@@ -59,26 +66,71 @@ def _grid(size: Column, edits: dict[int, int]) -> Column:
     return F.struct(allowed.alias("edits"), F.call_function("shiftleft", F.call_function("shiftright", width, low), low).alias("width"))
 
 
-def with_entries(lines: DataFrame, edits: dict[int, int]) -> DataFrame:
-    """Adds ``index`` and ``probe``, arrays of keys, to lines with their ``size``.
+def with_keys(lines: DataFrame, edits: dict[int, int], probing: bool) -> DataFrame:
+    """One row with a ``key`` for each segment of every line, or for each substring with which it probes.
 
-    A key is a hash of a substring, its segment and the grid. The line probes for all lines that are
-    as long or shorter by the allowed edits.
+    A key is a hash of a substring, its segment and the grid. A line probes for all lines that are as
+    long or shorter by the allowed edits.
     """
-    most = max(edits.values())
+    size = F.col("size")
+    shortest = F.greatest(size - _allowed(size, edits), F.lit(0))
+    grids = F.array_distinct(F.transform(F.sequence(shortest, size), lambda n: _grid(n, edits))) if probing else F.array(_grid(size, edits))
+    places = F.array(*[_places(n, probing) for n in range(max(edits.values()) + 1)])
+    grid, place = F.col("grid"), F.col("place")
+    near, far = grid["width"] * place["segment"], size - grid["width"] * (place["segment"] + 1)
+    start = F.when(place["from_end"], far).otherwise(near) + place["shift"] + 1
+    return (
+        lines.withColumn("grid", F.explode(grids)).withColumn("place", F.explode(F.get(places, grid["edits"])))
+        .withColumn("key", F.xxhash64(F.substr("line", start, grid["width"]), place["segment"], place["from_end"], grid["edits"], grid["width"]))
+        .drop("grid", "place")
+    )
+
+
+def _count(line: Column, letter: str) -> Column:
+    return ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))) / len(letter.encode())).cast("int")
+
+
+def letter_counts(line: Column, edits: Column) -> Column:
+    """Counts of the ``LETTERS``, up to 255 each, and above them the edits allowed, in one number."""
+    counts = [F.least(_count(line, c), F.lit(255)).cast("long") for c in LETTERS]
+    return reduce(lambda x, y: F.shiftleft(x, 8) + y, counts, edits.cast("long"))
+
+
+def may_be_alike(a: Column, b: Column) -> Column:
+    """False only if one line has more surplus letters than the edits allowed; for two ``letter_counts``."""
+    def count(x: Column, i: int) -> Column:
+        return F.shiftright(x, 8 * i).bitwiseAND(F.lit(255))
+
+    def surplus(x: Column, y: Column) -> Column:
+        return reduce(lambda p, q: p + q, [F.greatest(count(x, i) - count(y, i), F.lit(0)) for i in range(len(LETTERS))])
 
-    def keys(grid: Column, shifted: bool) -> Column:
-        def key(p: Column) -> Column:
-            near = grid["width"] * p["segment"] + 1
-            far = F.col("size") - grid["width"] * (p["segment"] + 1) + 1
-            return F.xxhash64(F.substr("line", F.when(p["from_end"], far).otherwise(near) + p["shift"], grid["width"]), p["segment"], p["from_end"], grid["edits"], grid["width"])
+    return F.greatest(surplus(a, b), surplus(b, a)) <= F.least(count(a, len(LETTERS)), count(b, len(LETTERS)))
 
-        return F.transform(F.get(F.array(*[_places(n, shifted) for n in range(most + 1)]), grid["edits"]), key)
 
-    shortest = F.greatest(F.col("size") - _allowed(F.col("size"), edits), F.lit(0))
-    grids = F.array_distinct(F.transform(F.sequence(shortest, "size"), lambda n: _grid(n, edits)))
-    index = bind(_grid(F.col("size"), edits), lambda g: keys(g, False))
-    return lines.withColumn("index", index).withColumn("probe", F.array_distinct(F.flatten(F.transform(grids, lambda g: keys(g, True)))))
+def _surplus(a: Column, b: Column) -> Column:
+    """By how much counts exceed their counterparts, in all."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.greatest(x - y, F.lit(0))), F.lit(0), lambda x, y: x + y)
+
+
+def candidate_pairs(lines: DataFrame, edits: dict[int, int], path: str) -> DataFrame:
+    """Pairs (a, b) of line_key, a < b, that share a key; ``lines`` has line_key, size, letters and line."""
+    spark = lines.sparkSession
+    most = max(edits.values())
+    cuts = lines.agg(F.percentile_approx("size", [i / SLICES for i in range(1, SLICES)])).first()[0] or []
+    edges = [0, *sorted(set(cuts)), None]
+    with deleted_shuffles(spark):
+        for k, (low, high) in enumerate(zip(edges, edges[1:])):
+            own = F.col("size") >= low
+            short = lines.where(own if high is None else own & (F.col("size") < high))
+            long = lines.where(own if high is None else own & (F.col("size") < high + most))
+            indexed = with_keys(short, edits, False).select("key", F.col("line_key").alias("a"), F.col("letters").alias("letters_a"))
+            probing = with_keys(long, edits, True).select("key", F.col("line_key").alias("b"), F.col("letters").alias("letters_b"))
+            (
+                indexed.join(probing.hint("merge"), "key").where((F.col("a") != F.col("b")) & may_be_alike(F.col("letters_a"), F.col("letters_b")))
+                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                .write.parquet(f"{path}/slice={k}")
+            )
+    return spark.read.parquet(path).select("a", "b").distinct()
 
 
 def _common_start(a: Column, b: Column) -> Column:
@@ -171,43 +223,47 @@ def repeated_lines(documents: DataFrame, max_edits: int | dict[int, int] = EDITS
     root = scratch_path(spark, "lines")
     lines = (
         _numbered(documents).select("doc", "doc_key", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-        .where(F.length("line") >= min_chars)
+        .where(F.trim("line") != "")
         .withColumns({"line_key": F.xxhash64("line"), "size": F.length("line")})
     )
     place = F.struct("doc", "doc_key", "position")
     (
-        lines.select("line_key", "size", F.struct("doc", "doc_key", "position", "line").alias("first"))
+        lines.select("line_key", "size", F.struct("doc", "doc_key", "position", F.when(F.col("size") >= min_chars, F.col("line")).alias("line")).alias("first"))
         .groupBy("line_key", "size").agg(F.min("first").alias("first"), F.count("*").alias("n"))
-        .write.parquet(f"{root}/distinct")
+        .withColumn("letters", letter_counts(F.col("first.line"), _allowed(F.col("size"), edits)))
+        .write.option("compression", "zstd").parquet(f"{root}/distinct")
     )
     distinct = spark.read.parquet(f"{root}/distinct")
-
-    entries = with_entries(distinct.select("line_key", "size", "first.line"), edits)
-    indexed = entries.select(F.explode("index").alias("key"), F.col("line_key").alias("a"), F.col("size").alias("size_a"))
-    probing = entries.select(F.explode("probe").alias("key"), F.col("line_key").alias("b"), F.col("size").alias("size_b"))
-    longer = F.col("size_b") - F.col("size_a")
-    pairs = (
-        indexed.join(probing, (indexed["key"] == probing["key"]) & (F.col("a") != F.col("b")) & (longer >= 0) & (longer <= _allowed(F.col("size_a"), edits)))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    )
-    pairs.write.parquet(f"{root}/pairs")
-    pairs = spark.read.parquet(f"{root}/pairs")
+    pairs = candidate_pairs(distinct.where(F.col("size") >= min_chars).select("line_key", "size", "letters", "first.line"), edits, f"{root}/pairs")
 
     named = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
     distinct.join(named, "line_key").select("line_key", "first.doc", "first.doc_key", "first.position").write.parquet(f"{root}/places")
     places = spark.read.parquet(f"{root}/places")
-    texts = (
+    (
         _with_listed(_numbered(documents).select("doc_key", "text"), places).where("listed").join(places.hint("merge"), "doc_key")
         .select("line_key", F.struct("doc", "doc_key", "position").alias("place"), F.get(F.split("text", "\n"), F.col("position")).alias("line"))
         .dropDuplicates(["line_key"])
+        .withColumn("counts", F.array(*[_count(F.col("line"), c) for c in MORE_LETTERS]))
+        .write.option("compression", "zstd").parquet(f"{root}/texts")
+    )
+    texts = spark.read.parquet(f"{root}/texts")
+
+    def sides(*columns: Column | str) -> list[DataFrame]:
+        return [texts.select(F.col("line_key").alias(k), F.struct(*columns).alias(f"line_{k}")) for k in ("a", "b")]
+
+    left, right = sides("place", F.length("line").alias("size"), "counts")
+    allowed = _allowed(F.least("line_a.size", "line_b.size"), edits)
+    surplus = F.greatest(_surplus(F.col("line_a.counts"), F.col("line_b.counts")), _surplus(F.col("line_b.counts"), F.col("line_a.counts")))
+    (
+        pairs.join(left, "a").join(right, "b").where(surplus <= allowed)
+        .select("a", "b", allowed.alias("allowed"), F.when(F.col("line_a.place") < F.col("line_b.place"), F.col("b")).otherwise(F.col("a")).alias("late"))
+        .write.parquet(f"{root}/likely")
     )
-    left, right = (texts.select(F.col("line_key").alias(k), F.struct("place", "line").alias(f"line_{k}")) for k in ("a", "b"))
-    allowed = _allowed(F.least(F.length("line_a.line"), F.length("line_b.line")), edits)
+    left, right = sides("line")
     alike = (
-        pairs.join(left, "a").join(right, "b")
-        .where(within_edits(F.col("line_a.line"), F.col("line_b.line"), max(edits.values()), allowed))
-        .select(F.when(F.col("line_a.place") < F.col("line_b.place"), F.col("b")).otherwise(F.col("a")).alias("line_key"))
-        .distinct().withColumn("late", F.lit(True))
+        spark.read.parquet(f"{root}/likely").join(left, "a").join(right, "b")
+        .where(within_edits(F.col("line_a.line"), F.col("line_b.line"), max(edits.values()), F.col("allowed")))
+        .select(F.col("late").alias("line_key")).distinct().withColumn("late", F.lit(True))
     )
     affected = (
         distinct.select("line_key", "size", "n", F.struct("first.doc", "first.doc_key", "first.position").alias("kept"))

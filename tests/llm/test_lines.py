@@ -29,15 +29,15 @@ def expected(documents, edits, min_chars):
     first = {}
     for doc_id, text in sorted(documents, key=lambda d: d[0]):
         for position, line in enumerate((text or "").split("\n")):
-            if len(line) >= min_chars:
+            if line.strip(" "):
                 first.setdefault(line, (doc_id, position))
-    near = {b for b, pb in first.items() for a, pa in first.items() if pa < pb and abs(len(a) - len(b)) <= edits and distance(a, b) <= edits}
+    near = {b for b, pb in first.items() for a, pa in first.items() if pa < pb and min(len(a), len(b)) >= min_chars and abs(len(a) - len(b)) <= edits and distance(a, b) <= edits}
     out = {}
     for doc_id, text in documents:
         if text is None:
             out[doc_id] = None
             continue
-        kept = [x for i, x in enumerate(text.split("\n")) if len(x) < min_chars or (x not in near and first[x] == (doc_id, i))]
+        kept = [x for i, x in enumerate(text.split("\n")) if not x.strip(" ") or (x not in near and first[x] == (doc_id, i))]
         out[doc_id] = "\n".join(kept)
     return out
 
@@ -65,7 +65,7 @@ def test_longer_lines_may_differ_more(spark):
     allowed = {(a, b): min(8, min(len(a), len(b)) // 20) for a in first for b in first if first[a] < first[b] and abs(len(a) - len(b)) <= 8}
     near = {b for (a, b), n in allowed.items() if distance(a, b) <= n}
     got = without_repeated_lines(spark.createDataFrame(documents, "doc_id long, text string"))
-    assert {r["doc_id"] for r in got.collect() if r["text"]} == {i for i, x in documents if len(x) < 20 or (x not in near and first[x] == i)}
+    assert {r["doc_id"] for r in got.collect() if r["text"]} == {i for i, x in documents if x not in near and first[x] == i}
 
 
 def test_one_word_replaced_in_a_long_line(spark):
@@ -82,6 +82,11 @@ def test_keeps_other_columns_and_whole_repeated_rows(spark):
     assert sorted((r["text"], r["line_key"]) for r in got.collect()) == [("", 7), (rows[0][1], 7), (rows[0][1], 7)]
 
 
+def test_short_lines_are_only_compared_for_equality(spark):
+    documents = spark.createDataFrame([(1, "Notes\n\nYes"), (2, "Note\n\nYes\nNo"), (3, "Notes\n ")], "doc_id long, text string")
+    assert [r["text"] for r in without_repeated_lines(documents).orderBy("doc_id").collect()] == ["Notes\n\nYes", "Note\n\nNo", " "]
+
+
 def test_empty_table(spark):
     assert without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
