@@ -69,14 +69,14 @@ def enrich_catalog(product_catalog: DataFrame, focus_skus: DataFrame, focus_cate
     return out.select(*scope, "EAN_REGULAR", "PPA", "BU", "SOURCE_FILE", "SOURCE_ROW", "SORTIMENTO", "NUMERICA")
 
 
-def catalog_first(catalog: DataFrame) -> DataFrame:
+def catalog_first(catalog: DataFrame, scope=()) -> DataFrame:
     """One row per non-null barcode: its first catalog row by (SOURCE_FILE, SOURCE_ROW)."""
-    return first_per_key(catalog.where(F.col("EAN_REGULAR").isNotNull()), ["EAN_REGULAR"], ["SOURCE_FILE", "SOURCE_ROW"])
+    return first_per_key(catalog.where(F.col("EAN_REGULAR").isNotNull()), [*scope, "EAN_REGULAR"], ["SOURCE_FILE", "SOURCE_ROW"])
 
 
-def barcode_units(catalog: DataFrame) -> DataFrame:
+def barcode_units(catalog: DataFrame, scope=()) -> DataFrame:
     """EAN_REGULAR -> BU for barcodes whose first catalog row has a programme BU."""
-    first = catalog_first(catalog)
+    first = catalog_first(catalog, scope)
     return first.where(F.col("BU").isin(*BUSINESS_UNITS))
 
 

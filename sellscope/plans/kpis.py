@@ -71,8 +71,8 @@ def buyer_months(lines: DataFrame) -> DataFrame:
 FACT_MEASURES = ("LINHAS", "VENDA", "FATURAMENTO", "UNIDADES")
 
 
-def store_item_months(sell_out: DataFrame, measures=FACT_MEASURES) -> DataFrame:
-    """Lines, amounts and units per buyer, barcode and month of current calendar lines (persisted).
+def store_item_months(sell_out: DataFrame, measures=FACT_MEASURES, keep: bool = True) -> DataFrame:
+    """Lines, amounts and units per buyer, barcode and month of current calendar lines (persisted if ``keep``).
 
     The finest grain any KPI needs: buyer values (rolled up through the barcode's unit)
     and item activation both derive from it, so the re-sent lines are deduplicated and
@@ -86,9 +86,8 @@ def store_item_months(sell_out: DataFrame, measures=FACT_MEASURES) -> DataFrame:
         "FATURAMENTO": _money_sum("FATURAMENTO").alias("FATURAMENTO"),
         "UNIDADES": F.sum(F.coalesce(F.col("QUANTIDADE"), F.lit(0))).cast("long").alias("UNIDADES"),
     }
-    return lines.groupBy("CNPJ", "EAN_REGULAR", "ANO", "MES_NUM").agg(
-        *[aggs[m] for m in measures]
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    facts = lines.groupBy("CNPJ", "EAN_REGULAR", "ANO", "MES_NUM").agg(*[aggs[m] for m in measures])
+    return facts.persist(StorageLevel.MEMORY_AND_DISK) if keep else facts
 
 
 def buyer_months_from_items(facts: DataFrame, product_catalog: DataFrame) -> DataFrame:
@@ -216,12 +215,11 @@ def item_activation(facts: DataFrame) -> DataFrame:
     return known.select("CNPJ", "EAN_REGULAR", "ANO", "MES_NUM", "UNIDADES", (F.col("UNIDADES") >= 3).alias("ATIVADO"))
 
 
-def assortment_inputs(product_catalog, focus_skus, focus_categories, store_registry):
+def assortment_inputs(product_catalog, focus_skus, focus_categories, store_registry, scope=()):
     """Barcode attributes from its first enriched catalog row, and non-wholesale store units."""
-    enriched = enrich_catalog(product_catalog, focus_skus, focus_categories)
-    first = first_per_key(enriched.where(F.col("EAN_REGULAR").isNotNull()), ["EAN_REGULAR"], ["SOURCE_FILE", "SOURCE_ROW"])
-    barcodes = first.where(F.col("BU").isin(*BUSINESS_UNITS)).select("EAN_REGULAR", "BU", "PPA", "SORTIMENTO", "NUMERICA")
-    stores = programme_stores(store_registry).where(~F.col("TIPO").eqNullSafe(F.lit("ATACADO"))).select("CNPJ", "BU")
+    units = barcode_units(enrich_catalog(product_catalog, focus_skus, focus_categories, scope), scope)
+    barcodes = units.select(*scope, "EAN_REGULAR", "BU", "PPA", "SORTIMENTO", "NUMERICA")
+    stores = programme_stores(store_registry, scope).where(~F.col("TIPO").eqNullSafe(F.lit("ATACADO"))).select(*scope, "CNPJ", "BU")
     return barcodes, stores
 
 
@@ -329,29 +327,30 @@ def attainment_scorecard(kpi_targets: DataFrame, ytd: DataFrame, act: DataFrame,
     return with_attainment(joined, ["KPI", "BU", "ANO", "MES_NUM"])
 
 
-def sales_force_breakdown(lines: DataFrame) -> DataFrame:
-    """Value, lines and buyers by representative, by supervisor and overall.
+def sales_force_breakdown(lines: DataFrame, levels: dict[str, str] | None = None) -> DataFrame:
+    """Value, lines and buyers by every level of the sales force and overall.
+
+    ``levels`` names the columns from the top level down, each with the NIVEL of its rows; by default
+    supervisors and their representatives. Any column of ``lines`` can be a level.
 
-    Lines are first summed per representative, supervisor, unit, month and buyer, so
-    the three grouping levels (and the distinct-buyer count) work on that much smaller
-    table instead of expanding every line three times.
+    Lines are first summed per group, unit, month and buyer, so the grouping levels (and the
+    distinct-buyer count) work on that much smaller table instead of expanding every line for each level.
     """
-    sup, rca = "CODIGO_SUPERVISOR", "CODIGO_RCA"
-    keys = [sup, rca, "BU", "ANO", "MES_NUM"]
-    per_buyer = lines.groupBy(*keys, "CNPJ").agg(
+    levels = {"CODIGO_SUPERVISOR": "SUPERVISOR", "CODIGO_RCA": "RCA"} if levels is None else levels
+    columns, keys = list(levels), ["BU", "ANO", "MES_NUM"]
+    per_buyer = lines.groupBy(*columns, *keys, "CNPJ").agg(
         F.sum("VENDA").alias("_v"), F.sum("FATURAMENTO").alias("_f"), F.count(F.lit(1)).alias("_n")
     )
-    agg = per_buyer.groupingSets(
-        [[sup, rca, "BU", "ANO", "MES_NUM"], [sup, "BU", "ANO", "MES_NUM"], ["BU", "ANO", "MES_NUM"]], *keys
-    ).agg(
-        (F.grouping(sup) * 2 + F.grouping(rca)).alias("_gid"),
+    depth = sum((F.lit(1) - F.grouping(c) for c in columns), F.lit(0))
+    agg = per_buyer.groupingSets([[*columns[:n], *keys] for n in range(len(columns) + 1)], *columns, *keys).agg(
+        depth.alias("_depth"),
         F.sum("_v").cast(MONEY).alias("VENDA"),
         F.sum("_f").cast(MONEY).alias("FATURAMENTO"),
         F.sum("_n").cast("long").alias("LINHAS"),
         F.count_distinct("CNPJ").alias("CLIENTES"),
     )
-    nivel = F.when(F.col("_gid") == 0, "RCA").when(F.col("_gid") == 1, "SUPERVISOR").otherwise("TOTAL")
-    return agg.select(nivel.alias("NIVEL"), sup, rca, "BU", "ANO", "MES_NUM", "VENDA", "FATURAMENTO", "LINHAS", "CLIENTES")
+    nivel = F.array(*map(F.lit, ["TOTAL", *levels.values()]))[F.col("_depth")]
+    return agg.select(nivel.alias("NIVEL"), *columns, *keys, "VENDA", "FATURAMENTO", "LINHAS", "CLIENTES")
 
 
 def month_over_month_revenue(ytd: DataFrame) -> DataFrame:
@@ -564,7 +563,7 @@ def kpi_by_bu_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def item_activation_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _items(spark, base_dir)
+    return item_activation(store_item_months(read_table(spark, base_dir, "sell_out"), measures=("UNIDADES",), keep=False))
 
 
 def weighted_assortment_kpi_job(spark: SparkSession, base_dir: str) -> DataFrame:

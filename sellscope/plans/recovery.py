@@ -113,8 +113,8 @@ def assortment_opportunities(items: DataFrame, product_catalog, focus_skus, focu
     )
 
 
-def coordinator_breakdown(lines: DataFrame, sales_teams: DataFrame, sales_force_targets: DataFrame) -> DataFrame:
-    """Sales, buyers and invoiced-revenue attainment per coordinator, unit and month; ``lines`` is bu_lines."""
+def with_coordinator(sales: DataFrame, sales_teams: DataFrame) -> DataFrame:
+    """Adds CODIGO_COORDENADOR, who led the supervisor on the first day of the month; null if nobody did."""
     start = F.col("DESDE")
     dated = sales_teams.where(start.isNotNull()).select(
         "CODIGO_SUPERVISOR", "CODIGO_COORDENADOR", "DESDE", "SOURCE_ROW",
@@ -123,11 +123,16 @@ def coordinator_breakdown(lines: DataFrame, sales_teams: DataFrame, sales_force_
     latest = first_per_key(dated, ["CODIGO_SUPERVISOR", "FROM"], [F.col("DESDE").desc(), F.col("SOURCE_ROW").desc_nulls_last()])
     until = F.lead("FROM").over(Window.partitionBy("CODIGO_SUPERVISOR").orderBy("FROM"))
     terms = latest.select(F.col("CODIGO_SUPERVISOR").alias("LED"), "CODIGO_COORDENADOR", "FROM", until.alias("UNTIL"))
-    buyers = lines.groupBy("CODIGO_SUPERVISOR", "CNPJ", "BU", "ANO", "MES_NUM").agg(F.sum("VENDA").alias("VENDA"), F.sum("FATURAMENTO").alias("FATURAMENTO"))
     month = month_index()
     led = (F.col("CODIGO_SUPERVISOR") == F.col("LED")) & (month >= F.col("FROM")) & (F.col("UNTIL").isNull() | (month < F.col("UNTIL")))
+    return sales.join(terms, led, "left").drop("LED", "FROM", "UNTIL")
+
+
+def coordinator_breakdown(lines: DataFrame, sales_teams: DataFrame, sales_force_targets: DataFrame) -> DataFrame:
+    """Sales, buyers and invoiced-revenue attainment per coordinator, unit and month; ``lines`` is bu_lines."""
+    buyers = lines.groupBy("CODIGO_SUPERVISOR", "CNPJ", "BU", "ANO", "MES_NUM").agg(F.sum("VENDA").alias("VENDA"), F.sum("FATURAMENTO").alias("FATURAMENTO"))
     keys = ["CODIGO_COORDENADOR", "BU", "ANO", "MES_NUM"]
-    sums = buyers.join(terms, led, "left").groupBy(*keys).agg(
+    sums = with_coordinator(buyers, sales_teams).groupBy(*keys).agg(
         F.count_distinct("CODIGO_SUPERVISOR").alias("SUPERVISORES"), F.count_distinct("CNPJ").alias("CLIENTES"),
         F.sum("VENDA").cast(MONEY).alias("VENDA"), F.sum("FATURAMENTO").cast(MONEY).alias("FATURAMENTO"),
     )

@@ -43,23 +43,28 @@ SCENARIOS = {
 }
 
 
-def item_months(sell_out: DataFrame, scope=()) -> DataFrame:
-    """Invoiced value and units per buyer, barcode and month (and ``scope``), written once and read by all KPIs."""
+def item_months(sell_out: DataFrame, scope=(), resent: bool = True) -> DataFrame:
+    """Invoiced value and units per buyer, barcode and month (and ``scope``), written once and read by all KPIs.
+
+    With ``resent``, only the latest version of a LINE_ID counts; without it every row is a line of its own.
+    """
     spark = sell_out.sparkSession
     path = scratch_path(spark, "item-months")
-    with_amounts(in_calendar(current_lines(sell_out))).groupBy(*scope, "CNPJ", "EAN_REGULAR", "ANO", "MES_NUM").agg(
+    lines = current_lines(sell_out) if resent else sell_out
+    with_amounts(in_calendar(lines)).groupBy(*scope, "CNPJ", "EAN_REGULAR", "ANO", "MES_NUM").agg(
         F.sum("FATURAMENTO").cast(MONEY).alias("FATURAMENTO"),
         F.sum(F.coalesce("QUANTIDADE", F.lit(0))).cast("long").alias("UNIDADES"),
     ).write.parquet(path)
     return spark.read.parquet(path)
 
 
-def kpi_actuals(items: DataFrame, tables: dict, scope=(), rules: KpiRules = KpiRules()) -> DataFrame:
-    """KPI, ``scope``, BU, MES (month index) and REALIZADO, where anything counts.
+def kpi_actuals(items: DataFrame, tables: dict, scope=(), rules: KpiRules = KpiRules(), apart=()) -> DataFrame:
+    """KPI, ``apart``, ``scope``, BU, MES (month index) and REALIZADO, where anything counts.
 
-    ``items`` is :func:`item_months`; ``tables`` holds the programme tables by name.
+    ``items`` is :func:`item_months`; ``tables`` holds the programme tables by name. Columns of ``apart`` (such
+    as a delivery folder) are in the tables too: each of their values has its own sales, stores and products.
     """
-    keys = [*scope, "BU", "MES"]
+    keys = [*apart, *scope, "BU", "MES"]
     items = items.withColumn("MES", month_index())
 
     def counted(df: DataFrame, *what) -> DataFrame:
@@ -68,15 +73,16 @@ def kpi_actuals(items: DataFrame, tables: dict, scope=(), rules: KpiRules = KpiR
     def rolling(df: DataFrame) -> DataFrame:
         return df.withColumn("MES", F.explode(F.sequence(F.col("MES"), F.col("MES") + rules.window - 1)))
 
-    units = barcode_units(tables["product_catalog"]).select("EAN_REGULAR", "BU")
-    values = items.join(units, "EAN_REGULAR").groupBy(*scope, "CNPJ", "BU", "MES").agg(F.sum("FATURAMENTO").alias("VALOR"))
+    units = barcode_units(tables["product_catalog"], apart).select(*apart, "EAN_REGULAR", "BU")
+    values = items.join(units, [*apart, "EAN_REGULAR"]).groupBy(*apart, *scope, "CNPJ", "BU", "MES").agg(F.sum("FATURAMENTO").alias("VALOR"))
     minimum = F.coalesce("META_POSITIVADA", F.lit(0)) if rules.minimums else F.lit(0)
     activated = (
-        values.where("VALOR > 0").join(programme_stores(tables["store_registry"]), ["CNPJ", "BU"])
-        .join(first_threshold(tables["activation_minimums"]), "BU", "left").where(F.col("VALOR") >= minimum)
+        values.where("VALOR > 0").join(programme_stores(tables["store_registry"], apart), [*apart, "CNPJ", "BU"])
+        .join(first_threshold(tables["activation_minimums"], apart), [*apart, "BU"], "left").where(F.col("VALOR") >= minimum)
     )
-    barcodes, stores = assortment_inputs(*[tables[t] for t in ("product_catalog", "focus_skus", "focus_categories", "store_registry")])
-    bought = items.where(F.col("UNIDADES") >= rules.units).join(barcodes, "EAN_REGULAR").join(stores, ["CNPJ", "BU"], "left_semi")
+    barcodes, stores = assortment_inputs(*[tables[t] for t in ("product_catalog", "focus_skus", "focus_categories", "store_registry")], apart)
+    active = items.where(F.col("UNIDADES") >= rules.units)
+    bought = active.join(barcodes, [*apart, "EAN_REGULAR"]).join(stores, [*apart, "CNPJ", "BU"], "left_semi")
     parts = {
         "FATURAMENTO": values.groupBy(*keys).agg(F.sum("VALOR").cast(MONEY).alias("REALIZADO")),
         "COBERTURA PONDERADA": counted(activated.where("TIPO = 'PONDERADA'"), F.coalesce("CNPJ_REDE", "CNPJ")),
