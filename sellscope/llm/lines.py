@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellscope.llm.fingerprints import bind
@@ -213,6 +213,26 @@ def _numbered(documents: DataFrame) -> DataFrame:
     return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"), F.xxhash64("doc_id", "text").alias("doc_key"), "text")
 
 
+def _confirmed(likely: DataFrame, texts: DataFrame, most: int, path: str) -> DataFrame:
+    """The ``late`` lines of ``likely`` pairs that are within the edits allowed of an earlier line.
+
+    One such line is enough, so partners take turns, the earliest first and ever more at once; what is confirmed
+    is not compared again. Without this, a group of near copies would be compared all with all.
+    """
+    spark = likely.sparkSession
+    early, late = (texts.select(F.col("line_key").alias(k), F.col("line").alias(f"{k}_line")) for k in ("early", "late"))
+    last, done, round_, found = likely.agg(F.max("turn")).first()[0] or 0, 0, 0, likely.select("late").limit(0)
+    while done < last or not round_:
+        upto = max(1, 8 * done)
+        waiting = likely.where((F.col("turn") > done) & (F.col("turn") <= upto)).join(found, "late", "left_anti")
+        (
+            waiting.join(early, "early").join(late, "late").where(within_edits(F.col("early_line"), F.col("late_line"), most, F.col("allowed")))
+            .select("late").distinct().write.parquet(f"{path}/round={round_}")
+        )
+        found, done, round_ = spark.read.parquet(path).select("late"), upto, round_ + 1
+    return found
+
+
 def repeated_lines(documents: DataFrame, max_edits: int | dict[int, int] = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """(doc_key, position) of every line to remove; positions count from 0.
 
@@ -254,17 +274,18 @@ def repeated_lines(documents: DataFrame, max_edits: int | dict[int, int] = EDITS
     left, right = sides("place", F.length("line").alias("size"), "counts")
     allowed = _allowed(F.least("line_a.size", "line_b.size"), edits)
     surplus = F.greatest(_surplus(F.col("line_a.counts"), F.col("line_b.counts")), _surplus(F.col("line_b.counts"), F.col("line_a.counts")))
+    ordered = F.col("line_a.place") < F.col("line_b.place")
+    by_place = Window.partitionBy("late").orderBy("place")
     (
         pairs.join(left, "a").join(right, "b").where(surplus <= allowed)
-        .select("a", "b", allowed.alias("allowed"), F.when(F.col("line_a.place") < F.col("line_b.place"), F.col("b")).otherwise(F.col("a")).alias("late"))
+        .select(
+            F.when(ordered, F.col("a")).otherwise(F.col("b")).alias("early"), F.when(ordered, F.col("b")).otherwise(F.col("a")).alias("late"),
+            F.least("line_a.place", "line_b.place").alias("place"), allowed.alias("allowed"),
+        )
+        .withColumn("turn", F.row_number().over(by_place)).drop("place")
         .write.parquet(f"{root}/likely")
     )
-    left, right = sides("line")
-    alike = (
-        spark.read.parquet(f"{root}/likely").join(left, "a").join(right, "b")
-        .where(within_edits(F.col("line_a.line"), F.col("line_b.line"), max(edits.values()), F.col("allowed")))
-        .select(F.col("late").alias("line_key")).distinct().withColumn("late", F.lit(True))
-    )
+    alike = _confirmed(spark.read.parquet(f"{root}/likely"), texts, max(edits.values()), f"{root}/alike").select(F.col("late").alias("line_key"), F.lit(True).alias("late"))
     affected = (
         distinct.select("line_key", "size", "n", F.struct("first.doc", "first.doc_key", "first.position").alias("kept"))
         .join(alike, "line_key", "left")
