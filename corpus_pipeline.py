@@ -1,7 +1,8 @@
 """A training corpus from raw documents: five stages, each on all that the one before has kept.
 
 Every stage is written as Parquet to the shared checkpoint folder and read again, so a lost
-executor repeats part of one stage at most.
+executor repeats part of one stage at most. All but the last stage return the columns of their input,
+whatever their names.
 """
 
 from __future__ import annotations
@@ -25,9 +26,10 @@ def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes out lines that occur earlier; a document of which nothing is left goes."""
-    cleaned = without_repeated_lines(docs).where((F.size("removed_lines") == 0) | (F.trim("text") != ""))
+    given = docs.withColumnRenamed("removed_lines", "given_removed_lines")
+    cleaned = without_repeated_lines(given).where((F.size("removed_lines") == 0) | (F.trim("text") != ""))
     sized = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
-    return sized.select(*docs.columns)
+    return sized.select(*given.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draws kinds of text, languages and sources by weight; scarce ones may come twice."""
-    return mixed_documents(docs).select(*docs.columns)
+    given = docs.withColumnRenamed("epoch", "given_epoch")
+    return mixed_documents(given).select(*given.columns).toDF(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
