@@ -11,6 +11,7 @@ from sellscope.functions.values import (
     normalize_header,
     normalize_columns,
     normalize_header_col,
+    number_fault,
     pad_id,
     strip_ws,
     yes_no,

@@ -84,6 +84,17 @@ def lenient_money(c) -> Column:
     return _cents_or_zero(x)
 
 
+def number_fault(c, whole: bool) -> Column:
+    """Why a lenient cast changes a text cell: 'ILEGIVEL' if it is no finite number, 'CORTADO' if a ``whole``
+    number loses a fraction; null if the cell is fine or blank."""
+    s = strip_ws(_col(c))
+    x = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    exact = s.try_cast("decimal(38,18)")  # sees fractions that a double of this size cannot hold
+    cut = (x != F.rint(x)) | F.coalesce(exact != F.floor(exact), F.lit(False))
+    fault = F.when(~F.coalesce(_finite(x), F.lit(False)), "ILEGIVEL")
+    return F.when(s != "", fault.when(cut, "CORTADO") if whole else fault)
+
+
 def pad_id(c, width: int = 14) -> Column:
     """Left-pad an all-digit id with zeros to ``width`` digits.
 

@@ -1,6 +1,7 @@
 """Where revenue is lost between the raw extract and the KPIs, and how to win it back.
 
 * ``repair_sell_out`` repairs ids that only their formatting keeps from matching.
+* ``programme_sales_base`` gives every current line its store's programme data and its product's unit, by barcode or product code.
 * ``revenue_waterfall`` gives every row of the extract the first reason why the KPIs leave it out.
 * ``assortment_opportunities`` suggests focus products that a store lacks and its peers have.
 * ``coordinator_breakdown`` credits sales to whoever led the supervisor in that month.
@@ -21,6 +22,9 @@ from sellscope.session import scratch_path
 from sellscope.sources.tables import read_table
 
 
+STORE_DATA = ("CNPJ_REDE", "HC", "FR", "BPC", "TIPO", "CLASSIFICACAO_PDV", "GRUPO")
+
+
 def repaired_id(c: Column) -> Column:
     """A buyer id as 14 digits, without white space and punctuation; null if that is no id."""
     bare = F.regexp_replace(c, r"(?U)[\s./-]", "")
@@ -51,6 +55,41 @@ def repair_sell_out(sell_out: DataFrame, store_registry: DataFrame, product_cata
     return joined.select(*columns, known.alias("CADASTRADO"), sold.alias("NA_BASE"), (known & sold & ~F.coalesce(as_given, F.lit(False))).alias("RECUPERADA"))
 
 
+def code_barcodes(lines: DataFrame) -> DataFrame:
+    """The catalog barcode that each product code is sold under most often (on equal counts the least).
+
+    ``lines`` is the result of :func:`repair_sell_out`. Codes without a line in the catalog are left out.
+    """
+    counts = lines.where(F.col("NA_BASE") & F.col("CODIGO").isNotNull()).groupBy("CODIGO", "EAN_REGULAR").agg(F.count("*").alias("N"))
+    return counts.groupBy("CODIGO").agg(F.min(F.struct((-F.col("N")).alias("N"), "EAN_REGULAR"))["EAN_REGULAR"].alias("EAN_DO_CODIGO"))
+
+
+def programme_sales_base(lines: DataFrame, store_registry: DataFrame, product_catalog: DataFrame) -> DataFrame:
+    """Repaired lines with the unit and category of their product and the programme data of their store.
+
+    ``lines`` is the result of :func:`repair_sell_out`. ORIGEM tells whether the product was found by its
+    barcode (EAN) or by its product code (CODIGO); EAN_REGULAR is null if neither leads to the catalog. A
+    barcode or store that is listed more than once counts with its first row.
+    """
+    products = first_per_key(
+        product_catalog.withColumn("EAN_REGULAR", repaired_barcode(F.col("EAN_REGULAR"))).where("EAN_REGULAR is not null"), ["EAN_REGULAR"], ["SOURCE_FILE", "SOURCE_ROW"]
+    ).select("EAN_REGULAR", "PPA", "BU")
+    stores = first_per_key(
+        store_registry.withColumn("CNPJ", repaired_id(F.col("CNPJ"))).where("CNPJ is not null"), ["CNPJ"], ["SOURCE_ROW"]
+    ).select("CNPJ", *STORE_DATA)
+    listed, coded = F.col("NA_BASE"), F.col("EAN_DO_CODIGO")
+    found = (
+        lines.join(code_barcodes(lines), "CODIGO", "left")
+        .withColumn("EAN_REGULAR", F.when(listed, F.col("EAN_REGULAR")).otherwise(coded))
+        .withColumn("ORIGEM", F.when(listed, "EAN").when(coded.isNotNull(), "CODIGO"))
+    )
+    return found.join(products, "EAN_REGULAR", "left").join(stores, "CNPJ", "left").select(
+        "LINE_ID", "CNPJ", "EAN_REGULAR", "ORIGEM", "PPA", "BU", *STORE_DATA,
+        "ANO", "MES", "MES_NUM", "CODIGO", cents("VLR_VENDA").alias("VLR_VENDA"), cents("VLR_FATURAMENTO").alias("VLR_FATURAMENTO"), "QUANTIDADE",
+        "CODIGO_RCA", "NOME_RCA", "CODIGO_SUPERVISOR", "NOME_SUPERVISOR",
+    )
+
+
 def revenue_waterfall(sell_out: DataFrame, product_catalog: DataFrame, store_registry: DataFrame, activation_minimums: DataFrame) -> DataFrame:
     """Rows and invoiced value per month and ETAPA, the first reason why a row does not count.
 
@@ -155,6 +194,15 @@ def repair_sell_out_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def programme_sales_base_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the sales base; return the product and store of every line."""
+    root = scratch_path(spark, "sales-base")
+    sell_out, stores, catalog = _read(spark, base_dir, "sell_out", "store_registry", "product_catalog")
+    repair_sell_out(sell_out, stores, catalog).write.parquet(f"{root}/repaired")
+    programme_sales_base(spark.read.parquet(f"{root}/repaired"), stores, catalog).write.parquet(f"{root}/base")
+    return spark.read.parquet(f"{root}/base").select("LINE_ID", "CNPJ", "EAN_REGULAR", "ORIGEM", "PPA", "BU", *STORE_DATA)
+
+
 def revenue_waterfall_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The waterfall of all ``sell_out`` rows."""
     return revenue_waterfall(*_read(spark, base_dir, "sell_out", "product_catalog", "store_registry", "activation_minimums"))

@@ -81,3 +81,27 @@ def test_suggestions_come_from_peers(spark):
     focus = catalog.selectExpr("EAN_REGULAR", "cast(null as string) OUTROS_EANS_VALIDOS")
     got = recovery.assortment_opportunities(items, catalog, focus, catalog.select("PPA"), stores)
     assert [tuple(r) for r in got.collect()] == [("1", "HC", 1, "y", 1, 0.5)]
+
+
+def test_sales_base_finds_products_by_barcode_or_code(spark):
+    # ids, barcodes and codes made up for the test
+    sales = [(1, "1", "A ", 7), (2, "1", "A", 7), (3, "2", "B", 7), (4, "9", "lost", 7), (5, None, None, 8), (6, "1", "B", 9), (7, "1", "A", 9), (8, "1", None, 9), (9, "1", "x", None)]
+    rest = "2025L ANO", "'MAI' MES", "5L MES_NUM", "1.0D VLR_VENDA", "1.0D VLR_FATURAMENTO", "1L QUANTIDADE", "'r' CODIGO_RCA", "'r' NOME_RCA", "'s' CODIGO_SUPERVISOR", "'s' NOME_SUPERVISOR"
+    sell_out = spark.createDataFrame(sales, "LINE_ID long, CNPJ string, EAN_REGULAR string, CODIGO long").selectExpr("*", *rest, "1 LOADED_AT")
+    stores = spark.createDataFrame([("1", "late", 2), ("00000000000001", "first", 1), (None, "none", 0)], "CNPJ string, GRUPO string, SOURCE_ROW long").selectExpr(
+        "CNPJ", "'n' CNPJ_REDE", "1L HC", "0L FR", "0L BPC", "'NUMERICA' TIPO", "'c' CLASSIFICACAO_PDV", "GRUPO", "SOURCE_ROW")
+    catalog = spark.createDataFrame([("A", "p2", "f", 2), (" A", "p1", "f", 1), ("B", "q", "f", 3), (None, "none", "a", 0)], "EAN_REGULAR string, PPA string, SOURCE_FILE string, SOURCE_ROW long").withColumn("BU", F.lit("HC"))
+    lines = recovery.repair_sell_out(sell_out, stores, catalog)
+    got = recovery.programme_sales_base(lines, stores, catalog).withColumn("CNPJ", F.col("CNPJ").substr(14, 1))
+    assert _rows(got, "LINE_ID", "CNPJ", "EAN_REGULAR", "ORIGEM", "PPA", "GRUPO") == [
+        (1, "1", "A", "EAN", "p1", "first"), (2, "1", "A", "EAN", "p1", "first"), (3, "2", "B", "EAN", "q", None), (4, "9", "A", "CODIGO", "p1", None),
+        (5, None, None, None, None, None), (6, "1", "B", "EAN", "q", "first"), (7, "1", "A", "EAN", "p1", "first"), (8, "1", "A", "CODIGO", "p1", "first"),
+        (9, "1", None, None, None, "first"),
+    ]
+
+
+def test_sales_base_keeps_every_line_once(spark, base):
+    got = recovery.programme_sales_base_job(spark, base).cache()
+    repaired = recovery.repair_sell_out_job(spark, base)
+    assert _rows(got, "LINE_ID", "CNPJ") == _rows(repaired, "LINE_ID", "CNPJ_LIMPO")
+    assert _rows(got.where("ORIGEM = 'EAN'"), "LINE_ID", "EAN_REGULAR") == _rows(repaired.where("NA_BASE"), "LINE_ID", "EAN_LIMPO")
