@@ -2,7 +2,11 @@
 
 Every stage is written as Parquet to the shared checkpoint folder and read again, so a lost
 executor repeats part of one stage at most. All but the last stage return the columns of their input,
-whatever their names.
+whatever their names. The last one returns token ids.
+
+Defined results: empty and null texts are documents too, unless the classifier rejects them. An id that repeats
+with another text is another document; rows that repeat both id and text count once from the third stage on.
+Without documents there are no sequences.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 from sellscope.llm.lines import without_repeated_lines
 from sellscope.llm.mixing import mixed_documents
 from sellscope.llm.near_duplicates import without_near_duplicates
-from sellscope.llm.packing import pack_documents
+from sellscope.llm.packing import training_sequences
 from sellscope.llm.quality import accepted_documents
 from sellscope.session import scratch_path
 from sellscope.sources.tables import read_table
@@ -44,8 +48,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places all documents in sequences of 1024 tokens."""
-    return pack_documents(docs)
+    """Builds training sequences of at most 1024 tokens from all documents."""
+    return training_sequences(docs)
 
 
 STAGES = [
@@ -58,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; the result places every kept piece in a sequence."""
+    """Apply all stages to ``documents``; the result has the token ids and doc_ids of every training sequence."""
     root = scratch_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):

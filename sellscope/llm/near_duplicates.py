@@ -204,6 +204,23 @@ def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents, with all their columns, that are the least of their near-duplicate class."""
-    found = near_duplicates(documents, size, percent).where("not kept").select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
+    """One document, with all its columns, of each near-duplicate class: that with the least doc_id.
+
+    Documents are told apart by id and text, so an id that repeats with another text is another document, and
+    rows that repeat both are one. Documents without an id come last.
+    """
+    spark = documents.sparkSession
+    path = scratch_path(spark, "near-kept")
+    key = F.xxhash64("doc_id", "text")
+    named = near_duplicates(documents.select(key.alias("doc_id"), "text"), size, percent).select(F.col("doc_id").alias("key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    keys = documents.select("doc_id", key.alias("key")).groupBy("key").agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    keys.join(named.distinct(), "key").write.parquet(path)
+    found = spark.read.parquet(path)
+    kept = found.groupBy("component_id").agg(F.min(order)["key"].alias("key")).select("key")
+    repeated = found.where("n > 1").select("key")
+    gone = found.select("key").join(kept, "key", "left_anti")
+    whole = documents.select(key.alias("key"), F.struct(*documents.columns).alias("document"))
+    once = whole.join(gone.union(repeated), "key", "left_anti")
+    several = whole.join(repeated.join(kept, "key", "left_semi"), "key", "left_semi").dropDuplicates(["key"])
+    return once.union(several).select(*[F.col("document")[c].alias(c) for c in documents.columns])

@@ -15,8 +15,10 @@ lengths alone:
 Every round is written to the shared checkpoint folder, and packing is deterministic, so lost
 executors change nothing.
 
+``training_sequences`` goes one step further and returns the token ids of every sequence.
+
 Defined results: a null text is an empty document and still gets its end mark. Rows that
-repeat a doc_id are packed separately; ``row`` tells them apart.
+repeat a doc_id are packed separately; ``row`` tells them apart. Other columns of the documents are not read.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ from sellscope.sources.tables import read_table
 
 END_ID = 2
 ROWS_PER_PARTITION = 20_000
+MOST_ROWS = 1 << 31  # above any number of sequences in one partition
 
 
 def document_ids(text: str | None, folder: str) -> np.ndarray:
@@ -53,8 +56,9 @@ def cut(n: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first), *((s, capacity) for s in range(first, n, capacity))]
 
 
-def tokenised_pieces(documents: DataFrame, folder: str, capacity: int = 1024) -> DataFrame:
-    """doc_id, row, piece, start, length and ids_crc32 of every piece of every document."""
+def tokenised_pieces(documents: DataFrame, folder: str, capacity: int = 1024, with_ids: bool = False) -> DataFrame:
+    """doc_id, row, piece, start, length and ids_crc32 of every piece of every document; its ``ids`` too if asked for."""
+    names = ["doc_id", "row", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -62,11 +66,12 @@ def tokenised_pieces(documents: DataFrame, folder: str, capacity: int = 1024) ->
             for doc_id, row, text in zip(batch["doc_id"], batch["row"], batch["text"], strict=True):
                 ids = document_ids(text, folder)
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
-                    rows.append((doc_id, row, piece, start, length, zlib.crc32(ids[start : start + length].tobytes())))
-            yield pd.DataFrame(rows, columns=["doc_id", "row", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
+                    own = ids[start : start + length]
+                    rows.append((doc_id, row, piece, start, length, zlib.crc32(own.tobytes()), *([own.astype(np.int32)] if with_ids else [])))
+            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
     return documents.select("doc_id", F.monotonically_increasing_id().alias("row"), "text").mapInPandas(
-        pieces, "doc_id long, row long, piece int, start long, length long, ids_crc32 long"
+        pieces, "doc_id long, row long, piece int, start long, length long, ids_crc32 long" + (", ids array<int>" if with_ids else "")
     )
 
 
@@ -145,24 +150,30 @@ def _pack(capacity: int):
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 1024, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Adds sequence_id and offset to ``pieces`` (row, piece, length, and any other columns)."""
+    """Adds sequence_id and offset to ``pieces`` (length, and any other columns but ``number``).
+
+    A sequence's id holds its partition, counted over all rounds, and its place there; a piece that fills a sequence alone gives it its
+    own number, below zero.
+    """
     spark = pieces.sparkSession
     root = scratch_path(spark, "packing")
-    pieces.write.parquet(f"{root}/pieces")
+    pieces.withColumn("number", F.monotonically_increasing_id()).write.parquet(f"{root}/pieces")
     pieces = spark.read.parquet(f"{root}/pieces")
-    small = pieces.where(F.col("length") < capacity).select("row", "piece", "length")
-    full = pieces.where(F.col("length") == capacity).select("row", "piece", F.concat_ws("-", F.lit("full"), "row", "piece").alias("name"), F.lit(0).cast("long").alias("offset"))
-    placed, waiting, rest, used, k = [full], small, small.count(), None, 0
+    small = pieces.where(F.col("length") < capacity).select("number", "length")
+    full = pieces.where(F.col("length") == capacity).select("number", (-1 - F.col("number")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    placed, waiting, rest, used, k, first = [full], small, small.count(), None, 0, 0
     while rest:
         parts = -(-rest // rows_per_partition)
         packed = (
-            waiting.select(F.pmod(F.xxhash64("row", "piece", F.lit(k)), F.lit(parts)).alias("part"), "row", "piece", "length")
-            .repartition("part").sortWithinPartitions("part", "row", "piece")
-            .mapInPandas(_pack(capacity), "part long, row long, piece int, length long, bin long, offset long, final boolean")
+            waiting.select(F.pmod(F.xxhash64("number", F.lit(k)), F.lit(parts)).alias("part"), "number", "length")
+            .repartition("part").sortWithinPartitions("part", "number")
+            .mapInPandas(_pack(capacity), "part long, number long, length long, bin long, offset long, final boolean")
         )
         packed.write.parquet(f"{root}/round={k}")
-        packed = spark.read.parquet(f"{root}/round={k}").withColumn("name", F.concat_ws("-", F.lit(k), "part", "bin"))
-        named = packed.select("row", "piece", "name", "offset", "final")
+        sequence = (first + F.col("part")) * MOST_ROWS + F.col("bin")
+        packed = spark.read.parquet(f"{root}/round={k}").withColumn("sequence_id", sequence)
+        first += parts
+        named = packed.select("number", "sequence_id", "offset", "final")
         total, open_, open_rows = packed.agg(
             F.count_if(F.col("offset") == 0), F.count_if((F.col("offset") == 0) & ~F.col("final")), F.count_if(~F.col("final"))
         ).first()
@@ -177,24 +188,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, rows_per_partition: int
     places = placed[0]
     for more in placed[1:]:
         places = places.union(more)
-    return pieces.join(places, ["row", "piece"]).withColumn("sequence_id", F.xxhash64("name")).drop("name")
+    return pieces.join(places, "number").drop("number")
 
 
-def packed_sequences(documents: DataFrame, places: DataFrame, folder: str) -> DataFrame:
-    """sequence_id and its token ids, for training; ``places`` is the result of ``pack_documents``.
+def training_sequences(documents: DataFrame, folder: str | None = None, capacity: int = 1024) -> DataFrame:
+    """One row per packed sequence: sequence_id, its token ``ids``, and the doc_ids and lengths of its pieces in order.
 
-    The doc_id must be unique here, as it links the places to the texts.
+    A document that is given twice is in the sequences twice.
     """
-
-    def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ids = [document_ids(t, folder)[s : s + n].astype(np.int32) for t, s, n in zip(batch["text"], batch["start"], batch["length"], strict=True)]
-            yield batch[["sequence_id", "offset"]].assign(ids=ids)
-
-    texts = documents.select("doc_id", "text").join(places.select("doc_id", "start", "length", "sequence_id", "offset"), "doc_id")
-    cut_ids = texts.select("sequence_id", "offset", "text", "start", "length").mapInPandas(slices, "sequence_id long, offset long, ids array<int>")
-    in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    return cut_ids.groupBy("sequence_id").agg(F.flatten(F.transform(in_order, lambda p: p["ids"])).alias("ids"))
+    pieces = pack_pieces(tokenised_pieces(documents, folder or os.environ["TOKENIZER_DIR"], capacity, with_ids=True), capacity)
+    # a sequence has at most ``capacity`` pieces and ids
+    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    return pieces.groupBy("sequence_id").agg(in_order.alias("pieces")).select(
+        "sequence_id", F.flatten("pieces.ids").alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths")
+    )
 
 
 def pack_documents(documents: DataFrame, folder: str | None = None, capacity: int = 1024) -> DataFrame:
