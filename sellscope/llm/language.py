@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sellscope.llm.sampling import among_least_hashes
 from sellscope.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -192,8 +193,10 @@ def fit_languages(documents: DataFrame, max_per_language: int = 1_000, script_sh
     """Learn from the text and lang of at most ``max_per_language`` documents of each language."""
     known = documents.where("doc_id is not null and lang is not null and text is not null")
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("given"))
     sample = (
-        known.select("doc_id", "lang").withColumn("_rank", F.row_number().over(by_hash)).where(F.col("_rank") <= max_per_language).select("doc_id").distinct()
+        known.select("doc_id", "lang").join(sizes, "lang").where(among_least_hashes(F.col("doc_id"), max_per_language, F.col("given")))
+        .withColumn("_rank", F.row_number().over(by_hash)).where(F.col("_rank") <= max_per_language).select("doc_id").distinct()
     )
 
     def count(batches):
