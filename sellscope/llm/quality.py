@@ -35,7 +35,7 @@ from sellscope.session import scratch_path
 from sellscope.sources.tables import read_table
 
 ACCEPT = 0.7
-PAIRS = 1 << 20  # rows of the hashed table of word pairs
+PAIRS = 1 << 18  # rows of the hashed table of word pairs
 WINDOW = 100  # words per window when measuring how often words repeat
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
