@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellscope.functions import cents
+from sellscope.operators.dedup import one_per_copy
 from sellscope.plans.catalog import barcode_units
 from sellscope.plans.kpis import MONEY, buyer_months, revenue_ytd
 from sellscope.plans.lines import current_lines, in_calendar, with_amounts
@@ -39,7 +40,7 @@ def whole_days_after(ts: Column, deadline: Column) -> Column:
 
 def distinct_versions(sell_out: DataFrame) -> DataFrame:
     """One row per (LINE_ID, LOADED_AT): rows sharing both are exact copies."""
-    return sell_out.dropDuplicates(["LINE_ID", "LOADED_AT"])
+    return one_per_copy(sell_out, ["LINE_ID", "LOADED_AT"])
 
 
 def late_arrivals(sell_out: DataFrame, days: int = CLOSE_DAYS) -> DataFrame:

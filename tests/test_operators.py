@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sellscope.operators.dedup import first_per_key
+from sellscope.operators.dedup import first_per_key, latest_per_key, one_per_copy
 from sellscope.operators.graph import connected_components
 from sellscope.operators.ids import with_gapless_id
 from sellscope.operators.joins import full_outer_by_parts
@@ -100,3 +100,16 @@ def test_range_partitions_grow_with_rows(spark):
     assert partitions_for(spark, 10) == base
     assert partitions_for(spark, 5_000_000_000) == 5000
     assert partitions_for(spark, 2500, rows_per_partition=100) == max(base, 25)
+
+
+def test_latest_per_key_sorts_only_after_the_shuffle(spark):
+    rows = [("a", 1, "old"), ("a", 3, "new"), ("a", 3, "new"), ("b", None, "x"), ("b", 2, "y"), (None, None, "z")]
+    found = latest_per_key(spark.createDataFrame(rows, "k string, at long, x string"), ["k"], "at")
+    assert sorted(map(tuple, found.collect()), key=str) == [("a", 3, "new"), ("b", 2, "y"), (None, None, "z")]
+    before_shuffle = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" in before_shuffle and "WindowGroupLimit" not in before_shuffle
+
+
+def test_one_per_copy(spark):
+    df = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (1, 2, "b"), (2, 1, "c")], "k long, at long, x string")
+    assert sorted(map(tuple, one_per_copy(df, ["k", "at"]).collect())) == [(1, 1, "a"), (1, 2, "b"), (2, 1, "c")]
