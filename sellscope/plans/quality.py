@@ -218,25 +218,26 @@ def resend_report(sell_out: DataFrame) -> DataFrame:
     """LINE_IDs sent in two or more versions, with first and last invoiced value and units.
 
     Rows sharing LINE_ID and LOADED_AT are exact copies, so a version is one
-    (LINE_ID, LOADED_AT) pair. Hash-partitioning by LINE_ID once serves both the
-    per-version and the per-line aggregation (one shuffle).
+    (LINE_ID, LOADED_AT) pair. Sorting each line's rows by arrival finds the lines with
+    several versions, so that only those are held in memory to be summed up.
     """
-    versions = sell_out.repartition("LINE_ID").groupBy("LINE_ID", "LOADED_AT").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.first("VLR_FATURAMENTO", ignorenulls=True).alias("_fat"),
-        F.first("QUANTIDADE", ignorenulls=True).alias("_qtd"),
-    )
-    agg = versions.groupBy("LINE_ID").agg(
-        F.count(F.lit(1)).alias("VERSOES"),
-        (F.sum("_copies") - F.count(F.lit(1))).cast("long").alias("REPETICOES"),
+    in_order = Window.partitionBy("LINE_ID").orderBy("LOADED_AT")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = sell_out.select("LINE_ID", "LOADED_AT", "VLR_FATURAMENTO", "QUANTIDADE").withColumns({
+        "_copy": F.coalesce(F.lag("LOADED_AT").over(in_order) == F.col("LOADED_AT"), F.lit(False)),
+        "_first": F.first("LOADED_AT").over(whole),
+        "_last": F.last("LOADED_AT").over(whole),
+    })
+    return rows.where(F.col("_first") < F.col("_last")).groupBy("LINE_ID").agg(
+        F.count_if(~F.col("_copy")).alias("VERSOES"),
+        F.count_if(F.col("_copy")).alias("REPETICOES"),
         F.min("LOADED_AT").alias("PRIMEIRO"),
         F.max("LOADED_AT").alias("ULTIMO"),
-        F.min_by("_fat", "LOADED_AT").alias("FAT_INICIAL"),
-        F.max_by("_fat", "LOADED_AT").alias("FAT_FINAL"),
-        F.min_by("_qtd", "LOADED_AT").alias("QTD_INICIAL"),
-        F.max_by("_qtd", "LOADED_AT").alias("QTD_FINAL"),
+        F.min_by("VLR_FATURAMENTO", "LOADED_AT").alias("FAT_INICIAL"),
+        F.max_by("VLR_FATURAMENTO", "LOADED_AT").alias("FAT_FINAL"),
+        F.min_by("QUANTIDADE", "LOADED_AT").alias("QTD_INICIAL"),
+        F.max_by("QUANTIDADE", "LOADED_AT").alias("QTD_FINAL"),
     )
-    return agg.where(F.col("VERSOES") >= 2)
 
 
 # ---------------------------------------------------------------- jobs (spark, base_dir)
