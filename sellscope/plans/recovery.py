@@ -79,7 +79,7 @@ def programme_sales_base(lines: DataFrame, store_registry: DataFrame, product_ca
     ).select("CNPJ", *STORE_DATA)
     listed, coded = F.col("NA_BASE"), F.col("EAN_DO_CODIGO")
     found = (
-        lines.join(code_barcodes(lines), "CODIGO", "left")
+        lines.join(F.broadcast(code_barcodes(lines)), "CODIGO", "left")  # one row per product code
         .withColumn("EAN_REGULAR", F.when(listed, F.col("EAN_REGULAR")).otherwise(coded))
         .withColumn("ORIGEM", F.when(listed, "EAN").when(coded.isNotNull(), "CODIGO"))
     )
