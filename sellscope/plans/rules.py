@@ -33,6 +33,8 @@ class KpiRules:
     minimums: bool = True
 
 
+ASSORTMENT = ("EAN_REGULAR", "PPA", "SORTIMENTO", "NUMERICA")
+
 # The first scenario is the one that the others are compared with.
 SCENARIOS = {
     "PADRAO": KpiRules(),
@@ -58,14 +60,32 @@ def item_months(sell_out: DataFrame, scope=(), resent: bool = True) -> DataFrame
     return spark.read.parquet(path)
 
 
+def kpi_facts(items: DataFrame, tables: dict, scope=(), apart=()) -> tuple[DataFrame, DataFrame]:
+    """What the KPIs count: invoiced VALOR of buyers by unit and month (MES, its index), and UNIDADES per store and assortment barcode.
+
+    Parameters are those of :func:`kpi_actuals`.
+    """
+    items = items.withColumn("MES", month_index())
+    units = barcode_units(tables["product_catalog"], apart).select(*apart, "EAN_REGULAR", "BU")
+    values = items.join(units, [*apart, "EAN_REGULAR"]).select(*apart, *scope, "CNPJ", "BU", "MES", F.col("FATURAMENTO").alias("VALOR"))
+    barcodes, stores = assortment_inputs(*[tables[t] for t in ("product_catalog", "focus_skus", "focus_categories", "store_registry")], apart)
+    listed = barcodes.where("SORTIMENTO = 1 or NUMERICA = 1")
+    bought = items.join(listed, [*apart, "EAN_REGULAR"]).join(stores, [*apart, "CNPJ", "BU"], "left_semi")
+    return values, bought.select(*apart, *scope, "CNPJ", "BU", "MES", *ASSORTMENT, "UNIDADES")
+
+
 def kpi_actuals(items: DataFrame, tables: dict, scope=(), rules: KpiRules = KpiRules(), apart=()) -> DataFrame:
     """KPI, ``apart``, ``scope``, BU, MES (month index) and REALIZADO, where anything counts.
 
     ``items`` is :func:`item_months`; ``tables`` holds the programme tables by name. Columns of ``apart`` (such
     as a delivery folder) are in the tables too: each of their values has its own sales, stores and products.
     """
+    return count_kpis(*kpi_facts(items, tables, scope, apart), tables, scope, rules, apart)
+
+
+def count_kpis(values: DataFrame, bought: DataFrame, tables: dict, scope=(), rules: KpiRules = KpiRules(), apart=()) -> DataFrame:
+    """:func:`kpi_actuals` from the two tables of :func:`kpi_facts`."""
     keys = [*apart, *scope, "BU", "MES"]
-    items = items.withColumn("MES", month_index())
 
     def counted(df: DataFrame, *what) -> DataFrame:
         return df.groupBy(*keys).agg(F.count_distinct(*what).cast(MONEY).alias("REALIZADO"))
@@ -73,22 +93,19 @@ def kpi_actuals(items: DataFrame, tables: dict, scope=(), rules: KpiRules = KpiR
     def rolling(df: DataFrame) -> DataFrame:
         return df.withColumn("MES", F.explode(F.sequence(F.col("MES"), F.col("MES") + rules.window - 1)))
 
-    units = barcode_units(tables["product_catalog"], apart).select(*apart, "EAN_REGULAR", "BU")
-    values = items.join(units, [*apart, "EAN_REGULAR"]).groupBy(*apart, *scope, "CNPJ", "BU", "MES").agg(F.sum("FATURAMENTO").alias("VALOR"))
     minimum = F.coalesce("META_POSITIVADA", F.lit(0)) if rules.minimums else F.lit(0)
+    per_buyer = values.groupBy(*keys, "CNPJ").agg(F.sum("VALOR").cast(MONEY).alias("VALOR"))
     activated = (
-        values.where("VALOR > 0").join(programme_stores(tables["store_registry"], apart), [*apart, "CNPJ", "BU"])
+        per_buyer.where("VALOR > 0").join(programme_stores(tables["store_registry"], apart), [*apart, "CNPJ", "BU"])
         .join(first_threshold(tables["activation_minimums"], apart), [*apart, "BU"], "left").where(F.col("VALOR") >= minimum)
     )
-    barcodes, stores = assortment_inputs(*[tables[t] for t in ("product_catalog", "focus_skus", "focus_categories", "store_registry")], apart)
-    active = items.where(F.col("UNIDADES") >= rules.units)
-    bought = active.join(barcodes, [*apart, "EAN_REGULAR"]).join(stores, [*apart, "CNPJ", "BU"], "left_semi")
+    active = bought.where(F.col("UNIDADES") >= rules.units)
     parts = {
         "FATURAMENTO": values.groupBy(*keys).agg(F.sum("VALOR").cast(MONEY).alias("REALIZADO")),
         "COBERTURA PONDERADA": counted(activated.where("TIPO = 'PONDERADA'"), F.coalesce("CNPJ_REDE", "CNPJ")),
         "COBERTURA NUMERICA": counted(rolling(activated.where("TIPO = 'NUMERICA'")), "CNPJ"),
-        "SORTIMENTO PONDERADO": counted(bought.where("SORTIMENTO = 1"), "CNPJ", "EAN_REGULAR"),
-        "SORTIMENTO NUMERICO": counted(rolling(bought.where("NUMERICA = 1")), "CNPJ", "PPA"),
+        "SORTIMENTO PONDERADO": counted(active.where("SORTIMENTO = 1"), "CNPJ", "EAN_REGULAR"),
+        "SORTIMENTO NUMERICO": counted(rolling(active.where("NUMERICA = 1")), "CNPJ", "PPA"),
     }
     return reduce(DataFrame.unionByName, [df.select(F.lit(kpi).alias("KPI"), *keys, "REALIZADO") for kpi, df in parts.items()])
 

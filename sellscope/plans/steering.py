@@ -6,8 +6,6 @@ those of the scorecard.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,13 +15,26 @@ from sellscope.plans.catalog import barcode_units
 from sellscope.plans.kpis import MONEY, activation, buyer_months, month_list, revenue_ytd, target_tiers, with_attainment, with_months
 from sellscope.plans.lines import bu_lines
 from sellscope.plans.recovery import with_coordinator
-from sellscope.plans.rules import item_months, kpi_actuals
+from sellscope.plans.rules import ASSORTMENT, count_kpis, item_months, kpi_facts
+from sellscope.session import scratch_path
 from sellscope.sources.tables import read_table
 
 COORDINATOR, SUPERVISOR = "CODIGO_COORDENADOR", "CODIGO_SUPERVISOR"
 PERIODS = {"MES": 1, "TRIMESTRE": 3, "ANO": 12}  # months covered
 
 
+def _at_every_level(facts: DataFrame, levels: list[str]) -> DataFrame:
+    """Each row once for every NIVEL, which keeps the first NIVEL ``levels``; the deeper ones are null."""
+    places = [
+        F.struct(F.lit(depth).cast("long").alias("NIVEL"), *[
+            (F.col(c) if i < depth else F.lit(None).cast(facts.schema[c].dataType)).alias(c) for i, c in enumerate(levels)
+        ])
+        for depth in range(len(levels) + 1)
+    ]
+    rest = [c for c in facts.columns if c not in levels]
+    return facts.select(*rest, F.inline(F.array(*places)))
+
+
 def kpi_drilldown(sell_out: DataFrame, tables: dict, levels=(COORDINATOR, SUPERVISOR, "CODIGO_RCA")) -> DataFrame:
     """All five KPIs overall (NIVEL 0) and for every group of sales by the first one, two, ... ``levels``.
 
@@ -39,17 +50,20 @@ def kpi_drilldown(sell_out: DataFrame, tables: dict, levels=(COORDINATOR, SUPERV
     months = month_list(items.join(barcode_units(tables["product_catalog"]).select("EAN_REGULAR"), "EAN_REGULAR", "left_semi"))
     if COORDINATOR in levels:
         items = with_coordinator(items, tables["sales_teams"])
-    parts = []
-    for depth in range(len(levels) + 1):
-        own = levels[:depth]
-        grouped = items.groupBy(*own, "CNPJ", "EAN_REGULAR", "ANO", "MES_NUM").agg(
-            F.sum("FATURAMENTO").cast(MONEY).alias("FATURAMENTO"), F.sum("UNIDADES").cast("long").alias("UNIDADES")
-        )
-        absent = [F.lit(None).cast(sell_out.schema[c].dataType if c in sell_out.columns else "string").alias(c) for c in levels[depth:]]
-        parts.append(kpi_actuals(grouped, tables, own).select(F.lit(depth).cast("long").alias("NIVEL"), *own, *absent, "KPI", "BU", "MES", "REALIZADO"))
+    # what the KPIs count is far less than the sales: it is written once, and every level sums it up
+    spark = sell_out.sparkSession
+    root = scratch_path(spark, "drilldown")
+    facts = []
+    values, bought = kpi_facts(items, tables, levels)
+    buyers = values.groupBy(*levels, "CNPJ", "BU", "MES").agg(F.sum("VALOR").cast(MONEY).alias("VALOR"))
+    for name, df in (("values", buyers), ("bought", bought)):
+        df.write.parquet(f"{root}/{name}")
+        facts.append(spark.read.parquet(f"{root}/{name}"))
+    values, bought = (_at_every_level(df, levels) for df in facts)
+    bought = bought.groupBy("NIVEL", *levels, "CNPJ", "BU", "MES", *ASSORTMENT).agg(F.sum("UNIDADES").alias("UNIDADES"))
     month = F.col("MES")
     known = month.isin([12 * year + number - 1 for year, number in months])
-    return reduce(DataFrame.unionByName, parts).where(known & (F.col("REALIZADO") != 0)).select(
+    return count_kpis(values, bought, tables, ["NIVEL", *levels]).where(known & (F.col("REALIZADO") != 0)).select(
         "NIVEL", *levels, "KPI", "BU", F.floor(month / 12).cast("long").alias("ANO"), (month % 12 + 1).cast("long").alias("MES_NUM"), "REALIZADO"
     )
 
