@@ -113,3 +113,11 @@ def test_latest_per_key_sorts_only_after_the_shuffle(spark):
 def test_one_per_copy(spark):
     df = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (1, 2, "b"), (2, 1, "c")], "k long, at long, x string")
     assert sorted(map(tuple, one_per_copy(df, ["k", "at"]).collect())) == [(1, 1, "a"), (1, 2, "b"), (2, 1, "c")]
+
+
+def test_keys_with_one_row_stay_where_they_are(spark):
+    rows = spark.range(0, 400, numPartitions=5).select((F.col("id") % 390).alias("k"), F.col("id").alias("at"))
+    placed = rows.withColumn("place", F.spark_partition_id()).localCheckpoint()
+    found = latest_per_key(placed, ["k"], "at").withColumn("now", F.spark_partition_id()).collect()
+    assert sorted((r["k"], r["at"]) for r in found) == sorted([(k, k + 390) if k < 10 else (k, k) for k in range(390)])
+    assert all(r["now"] == r["place"] for r in found if r["k"] >= 10)
