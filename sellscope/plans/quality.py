@@ -16,7 +16,7 @@ from sellscope.operators.ids import with_gapless_id
 from sellscope.plans.catalog import first_threshold
 from sellscope.plans.kpis import month_list, with_months
 from sellscope.plans.lines import current_lines, in_calendar, with_amounts
-from sellscope.session import scratch_path
+from sellscope.session import scratch_path, unsorted_partitions
 from sellscope.sources.tables import read_table
 
 MONEY = "decimal(38,2)"
@@ -244,7 +244,8 @@ def resend_report(sell_out: DataFrame) -> DataFrame:
 
 def _written_by(rows: DataFrame, flag: str, path: str) -> DataFrame:
     """Write rows once, in one folder per value of ``flag``, and read them back."""
-    rows.write.partitionBy(flag).parquet(path)
+    with unsorted_partitions(rows.sparkSession, 2):
+        rows.write.partitionBy(flag).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
