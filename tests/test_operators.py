@@ -121,3 +121,9 @@ def test_keys_with_one_row_stay_where_they_are(spark):
     found = latest_per_key(placed, ["k"], "at").withColumn("now", F.spark_partition_id()).collect()
     assert sorted((r["k"], r["at"]) for r in found) == sorted([(k, k + 390) if k < 10 else (k, k) for k in range(390)])
     assert all(r["now"] == r["place"] for r in found if r["k"] >= 10)
+
+
+def test_gapless_id_stages_its_rows_tightly(spark, tmp_path):
+    with_gapless_id(spark.range(20), ["id"], num_partitions=2, staging_dir=f"{tmp_path}/staged")
+    files = list((tmp_path / "staged").glob("*.parquet"))
+    assert files and all(f.name.endswith(".zstd.parquet") for f in files)
