@@ -27,6 +27,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -150,7 +151,13 @@ def _pack(capacity: int):
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 1024, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Adds sequence_id and offset to ``pieces`` (length, and any other columns but ``number``).
+    """Adds sequence_id and offset to ``pieces`` (length, and any other columns but ``number``)."""
+    full, shared = full_and_shared(pieces, capacity, rows_per_partition)
+    return full.unionByName(shared)
+
+
+def full_and_shared(pieces: DataFrame, capacity: int = 1024, rows_per_partition: int = ROWS_PER_PARTITION) -> tuple[DataFrame, DataFrame]:
+    """The ``pieces`` that fill a sequence alone, which are never shuffled, and all others, with sequence_id and offset.
 
     A sequence's id holds its partition, counted over all rounds, and its place there; a piece that fills a sequence alone gives it its
     own number, below zero.
@@ -160,8 +167,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, rows_per_partition: int
     pieces.withColumn("number", F.monotonically_increasing_id()).write.parquet(f"{root}/pieces")
     pieces = spark.read.parquet(f"{root}/pieces")
     small = pieces.where(F.col("length") < capacity).select("number", "length")
-    full = pieces.where(F.col("length") == capacity).select("number", (-1 - F.col("number")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    placed, waiting, rest, used, k, first = [full], small, small.count(), None, 0, 0
+    full = pieces.where(F.col("length") == capacity).withColumns({"sequence_id": -1 - F.col("number"), "offset": F.lit(0).cast("long")}).drop("number")
+    placed, waiting, rest, used, k, first = [], small, small.count(), None, 0, 0
     while rest:
         parts = -(-rest // rows_per_partition)
         packed = (
@@ -185,10 +192,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, rows_per_partition: int
             break
         placed.append(named.where("final").drop("final"))
         before, waiting, rest, used, k = named, packed.where("not final"), open_rows, open_, k + 1
-    places = placed[0]
-    for more in placed[1:]:
-        places = places.union(more)
-    return pieces.join(places, "number").drop("number")
+    if not placed:
+        return full, full.limit(0)
+    places = reduce(DataFrame.union, placed)
+    return full, pieces.where(F.col("length") < capacity).join(places, "number").drop("number")
 
 
 def training_sequences(documents: DataFrame, folder: str | None = None, capacity: int = 1024) -> DataFrame:
@@ -196,12 +203,13 @@ def training_sequences(documents: DataFrame, folder: str | None = None, capacity
 
     A document that is given twice is in the sequences twice.
     """
-    pieces = pack_pieces(tokenised_pieces(documents, folder or os.environ["TOKENIZER_DIR"], capacity, with_ids=True), capacity)
+    full, shared = full_and_shared(tokenised_pieces(documents, folder or os.environ["TOKENIZER_DIR"], capacity, with_ids=True), capacity)
     # a sequence has at most ``capacity`` pieces and ids
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    return pieces.groupBy("sequence_id").agg(in_order.alias("pieces")).select(
+    joined = shared.groupBy("sequence_id").agg(in_order.alias("pieces")).select(
         "sequence_id", F.flatten("pieces.ids").alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths")
     )
+    return joined.union(full.select("sequence_id", "ids", F.array("doc_id"), F.array("length")))
 
 
 def pack_documents(documents: DataFrame, folder: str | None = None, capacity: int = 1024) -> DataFrame:

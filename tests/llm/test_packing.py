@@ -61,3 +61,10 @@ def test_sequences_hold_the_ids_of_all_documents(spark, tokenizer, documents):
 def test_a_million_spaces_give_the_ids_of_the_tokenizers_library(tokenizer):
     text = "a" + " " * 1_000_000 + "b"
     assert document_ids(text, os.environ["TOKENIZER_DIR"]).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
+def test_pieces_that_fill_a_sequence_are_not_shuffled(spark):
+    pieces = spark.createDataFrame([(i, n) for i, n in enumerate([1024, 5, 1024, 1000, 24])], "row long, length long")
+    full, shared = packing.full_and_shared(pieces)
+    assert sorted(r["row"] for r in full.collect()) == [0, 2] and sorted(r["row"] for r in shared.collect()) == [1, 3, 4]
+    assert "Exchange" not in full._jdf.queryExecution().executedPlan().toString()
