@@ -13,8 +13,8 @@ that end. Every distinct line therefore enters an index with its own segments an
 index with its substrings at these few places. The width is rounded, so that lines of similar
 length share it. Lines that share a key become candidates only if their counts of a few common letters
 allow it, as an edit adds at most one letter and takes away one. More letters are counted before texts
-are compared. Candidates are confirmed by a banded edit distance that keeps one bit per diagonal in
-whole numbers. Lines are joined in ``SLICES`` classes of
+are compared. Candidates are confirmed by Spark's edit distance, long ones by a band that keeps one bit per diagonal
+in whole numbers. Lines are joined in ``SLICES`` classes of
 length, one after the other, and each class's shuffle files are deleted at its end. Everything runs
 in DataFrame functions.
 
@@ -38,6 +38,7 @@ EDITS = {20 * n: n for n in range(1, 9)}  # edits allowed from a length on: one
 MIN_CHARS = 20
 LETTERS = "eaionst"  # counted in every line; any choice keeps the result right
 MORE_LETTERS = "abcdefghijklmnopqrstuvwxyzáéíóúñäöüß ,.0123456789"  # counted in lines that have candidates
+LONG = 1000  # characters from which on two lines are compared by the band
 SLICES = 4  # classes of line length that are joined one after the other
 FILTER_BITS = 1 << 26  # size of the filters below: 8 MB at most, whatever the number of documents
 
@@ -73,16 +74,25 @@ def with_keys(lines: DataFrame, edits: dict[int, int], probing: bool) -> DataFra
     long or shorter by the allowed edits.
     """
     size = F.col("size")
-    shortest = F.greatest(size - _allowed(size, edits), F.lit(0))
-    grids = F.array_distinct(F.transform(F.sequence(shortest, size), lambda n: _grid(n, edits))) if probing else F.array(_grid(size, edits))
     places = F.array(*[_places(n, probing) for n in range(max(edits.values()) + 1)])
     grid, place = F.col("grid"), F.col("place")
     near, far = grid["width"] * place["segment"], size - grid["width"] * (place["segment"] + 1)
-    start = F.when(place["from_end"], far).otherwise(near) + place["shift"] + 1
+    start = F.when(place["from_end"], far).otherwise(near) + place["shift"]
+    # four bytes for each character, so that a substring is found without counting characters
+    substring = F.substr("wide", start * 4 + 1, grid["width"] * 4)
+    wide = lines.withColumn("wide", F.encode("line", "UTF-32")).drop("line")
+    if probing:
+        shortest = F.greatest(size - _allowed(size, edits), F.lit(0))
+        grids = F.array_distinct(F.transform(F.sequence(shortest, size), lambda n: _grid(n, edits)))
+        by_size = lines.select("size").distinct().select("size", grids.alias("grids"))  # as few rows as there are lengths
+        # explode_outer, as a filter on the grids would build them for every line
+        gridded = wide.join(F.broadcast(by_size), "size").withColumn("grid", F.explode_outer("grids")).drop("grids")
+    else:
+        gridded = wide.withColumn("grid", _grid(size, edits))
     return (
-        lines.withColumn("grid", F.explode(grids)).withColumn("place", F.explode(F.get(places, grid["edits"])))
-        .withColumn("key", F.xxhash64(F.substr("line", start, grid["width"]), place["segment"], place["from_end"], grid["edits"], grid["width"]))
-        .drop("grid", "place")
+        gridded.withColumn("place", F.explode(F.get(places, grid["edits"])))
+        .withColumn("key", F.xxhash64(substring, place["segment"], place["from_end"], grid["edits"], grid["width"]))
+        .drop("wide", "grid", "place")
     )
 
 
@@ -176,7 +186,8 @@ def _band_reaches(p: Column, t: Column, edits: int, allowed: Column) -> Column:
 def within_edits(a: Column, b: Column, max_edits: int, allowed: Column | None = None) -> Column:
     """Whether the edit distance of two strings is at most ``allowed``, itself at most ``max_edits`` (and that if not given).
 
-    Equal starts and ends never need an edit, so the band only runs over what lies between.
+    Spark's own edit distance takes a time that grows with the square of the length. Long strings are
+    compared by the band, and only between their equal starts and ends, which never need an edit.
     """
 
     def between(pair: Column) -> Column:
@@ -186,10 +197,11 @@ def within_edits(a: Column, b: Column, max_edits: int, allowed: Column | None =
         return F.filter(F.split(text, ""), lambda c: c != "")
 
     limit = F.lit(max_edits) if allowed is None else allowed
-    whole = F.struct(a.alias("a"), b.alias("b"))
-    return bind(bind(bind(whole, between), between), lambda m: bind(
+    middle = bind(bind(F.struct(a.alias("a"), b.alias("b")), between), between)
+    by_band = bind(middle, lambda m: bind(
         F.struct(letters(m["a"]).alias("a"), letters(m["b"]).alias("b")), lambda c: _band_reaches(c["a"], c["b"], max_edits, limit)
     ))
+    return F.when(F.greatest(F.length(a), F.length(b)) <= LONG, F.call_function("levenshtein", a, b, limit) >= 0).otherwise(by_band)
 
 
 def _with_listed(documents: DataFrame, keys: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from sellscope.llm import lines as line_search
 from sellscope.llm.lines import within_edits, without_repeated_lines
 
 
@@ -98,3 +99,8 @@ def test_band_agrees_with_edit_distance(spark):
     for edits in (1, 3):
         got = frame.select("a", "b", within_edits(F.col("a"), F.col("b"), edits).alias("near")).collect()
         assert all(r["near"] == (distance(r["a"], r["b"]) <= edits) for r in got)
+
+
+def test_long_lines_are_compared_by_the_band(spark, monkeypatch):
+    monkeypatch.setattr(line_search, "LONG", 0)
+    test_band_agrees_with_edit_distance(spark)
