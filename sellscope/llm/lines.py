@@ -31,13 +31,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellscope.llm.fingerprints import bind
-from sellscope.session import deleted_shuffles, scratch_path
+from sellscope.session import deleted_shuffles, scratch_path, unsorted_partitions
 from sellscope.sources.tables import read_table
 
 EDITS = {20 * n: n for n in range(1, 9)}  # edits allowed from a length on: one for 20 characters
 MIN_CHARS = 20
 LETTERS = "eaionst"  # counted in every line; any choice keeps the result right
 MORE_LETTERS = "abcdefghijklmnopqrstuvwxyzáéíóúñäöüß ,.0123456789"  # counted in lines that have candidates
+_SEVENS = [MORE_LETTERS[i : i + 7] for i in range(0, len(MORE_LETTERS), 7)]
 LONG = 1000  # characters from which on two lines are compared by the band
 SLICES = 4  # classes of line length that are joined one after the other
 FILTER_BITS = 1 << 26  # size of the filters below: 8 MB at most, whatever the number of documents
@@ -100,26 +101,34 @@ def _count(line: Column, letter: str) -> Column:
     return ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))) / len(letter.encode())).cast("int")
 
 
-def letter_counts(line: Column, edits: Column) -> Column:
-    """Counts of the ``LETTERS``, up to 255 each, and above them the edits allowed, in one number."""
-    counts = [F.least(_count(line, c), F.lit(255)).cast("long") for c in LETTERS]
+def letter_counts(line: Column, edits: Column, letters: str = LETTERS) -> Column:
+    """Counts of up to seven ``letters``, up to 127 each, and above them the edits allowed, in one number of eight bytes."""
+    counts = [F.least(_count(line, c), F.lit(127)).cast("long") for c in letters]
     return reduce(lambda x, y: F.shiftleft(x, 8) + y, counts, edits.cast("long"))
 
 
-def may_be_alike(a: Column, b: Column) -> Column:
-    """False only if one line has more surplus letters than the edits allowed; for two ``letter_counts``."""
-    def count(x: Column, i: int) -> Column:
-        return F.shiftright(x, 8 * i).bitwiseAND(F.lit(255))
+def surplus_letters(a: list[Column], b: list[Column]) -> Column:
+    """How many letters one of two lines has more than the other, the greater number of both; for their ``letter_counts``.
+
+    All seven counts of a number are compared at once: the free high bit of each byte tells where ``x`` has not less.
+    """
+    high, low, even = (F.lit(int(byte * 7, 16)).cast("long") for byte in ("80", "7f", "01"))
+    pairs = F.lit(0x00FF00FF00FF00FF).cast("long")
 
-    def surplus(x: Column, y: Column) -> Column:
-        return reduce(lambda p, q: p + q, [F.greatest(count(x, i) - count(y, i), F.lit(0)) for i in range(len(LETTERS))])
+    def more(x: Column, y: Column) -> Column:
+        apart = x.bitwiseAND(low).bitwiseOR(high) - y.bitwiseAND(low)
+        return apart.bitwiseAND(F.shiftright(apart, 7).bitwiseAND(even) * 127)
 
-    return F.greatest(surplus(a, b), surplus(b, a)) <= F.least(count(a, len(LETTERS)), count(b, len(LETTERS)))
+    def surplus(x: list[Column], y: list[Column]) -> Column:
+        by_pair = reduce(lambda p, q: p + q, [n.bitwiseAND(pairs) + F.shiftright(n, 8).bitwiseAND(pairs) for n in map(more, x, y)])
+        return reduce(lambda p, q: p + q, [F.shiftright(by_pair, 16 * i).bitwiseAND(F.lit(0xFFFF)) for i in range(4)])
 
+    return F.greatest(surplus(a, b), surplus(b, a))
 
-def _surplus(a: Column, b: Column) -> Column:
-    """By how much counts exceed their counterparts, in all."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.greatest(x - y, F.lit(0))), F.lit(0), lambda x, y: x + y)
+
+def may_be_alike(a: Column, b: Column) -> Column:
+    """False only if one line has more surplus letters than the edits allowed; for two ``letter_counts``."""
+    return surplus_letters([a], [b]) <= F.least(F.shiftright(a, 56), F.shiftright(b, 56))
 
 
 def candidate_pairs(lines: DataFrame, edits: dict[int, int], path: str) -> DataFrame:
@@ -136,7 +145,7 @@ def candidate_pairs(lines: DataFrame, edits: dict[int, int], path: str) -> DataF
             indexed = with_keys(short, edits, False).select("key", F.col("line_key").alias("a"), F.col("letters").alias("letters_a"))
             probing = with_keys(long, edits, True).select("key", F.col("line_key").alias("b"), F.col("letters").alias("letters_b"))
             (
-                indexed.join(probing.hint("merge"), "key").where((F.col("a") != F.col("b")) & may_be_alike(F.col("letters_a"), F.col("letters_b")))
+                indexed.hint("shuffle_hash").join(probing, "key").where((F.col("a") != F.col("b")) & may_be_alike(F.col("letters_a"), F.col("letters_b")))
                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
                 .write.parquet(f"{path}/slice={k}")
             )
@@ -186,8 +195,8 @@ def _band_reaches(p: Column, t: Column, edits: int, allowed: Column) -> Column:
 def within_edits(a: Column, b: Column, max_edits: int, allowed: Column | None = None) -> Column:
     """Whether the edit distance of two strings is at most ``allowed``, itself at most ``max_edits`` (and that if not given).
 
-    Spark's own edit distance takes a time that grows with the square of the length. Long strings are
-    compared by the band, and only between their equal starts and ends, which never need an edit.
+    Strings are compared only between their equal starts and ends, which never need an edit. Spark's own edit
+    distance takes a time that grows with the square of what is left, so if that is long, the band compares it.
     """
 
     def between(pair: Column) -> Column:
@@ -198,27 +207,29 @@ def within_edits(a: Column, b: Column, max_edits: int, allowed: Column | None =
 
     limit = F.lit(max_edits) if allowed is None else allowed
     middle = bind(bind(F.struct(a.alias("a"), b.alias("b")), between), between)
-    by_band = bind(middle, lambda m: bind(
-        F.struct(letters(m["a"]).alias("a"), letters(m["b"]).alias("b")), lambda c: _band_reaches(c["a"], c["b"], max_edits, limit)
-    ))
-    return F.when(F.greatest(F.length(a), F.length(b)) <= LONG, F.call_function("levenshtein", a, b, limit) >= 0).otherwise(by_band)
 
+    def reached(m: Column) -> Column:
+        by_band = bind(F.struct(letters(m["a"]).alias("a"), letters(m["b"]).alias("b")), lambda c: _band_reaches(c["a"], c["b"], max_edits, limit))
+        return F.when(F.greatest(F.length(m["a"]), F.length(m["b"])) <= LONG, F.call_function("levenshtein", m["a"], m["b"], limit) >= 0).otherwise(by_band)
 
-def _with_listed(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """Adds ``listed``: false only if the document's doc_key is surely not among ``keys``.
+    return bind(middle, reached)
 
-    A bitmap of hashed keys of fixed size is sent to the documents, so that most texts that a join
+
+def _with_listed(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Adds ``listed``: false only if the row's ``key``, a hash, is surely not among those of ``keys``.
+
+    A bitmap of the keys of fixed size is sent to the rows, so that most of those that a join
     would not match are never shuffled. The join itself stays exact.
     """
 
     def slot(df: DataFrame) -> DataFrame:
-        place = F.pmod("doc_key", F.lit(FILTER_BITS)) + 1
+        place = F.pmod(key, F.lit(FILTER_BITS)) + 1
         return df.withColumns({"slot": F.bitmap_bucket_number(place), "bit": F.bitmap_bit_position(place)})
 
-    bitmap = slot(keys.select("doc_key")).groupBy("slot").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bitmap = slot(keys.select(key)).groupBy("slot").agg(F.bitmap_construct_agg("bit").alias("bits"))
     byte = F.conv(F.hex(F.substr("bits", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     listed = F.coalesce(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1, F.lit(False))
-    return slot(documents).join(F.broadcast(bitmap), "slot", "left").select(*documents.columns, listed.alias("listed"))
+    return slot(rows).join(F.broadcast(bitmap), "slot", "left").select(*rows.columns, listed.alias("listed"))
 
 
 def _numbered(documents: DataFrame) -> DataFrame:
@@ -258,24 +269,31 @@ def repeated_lines(documents: DataFrame, max_edits: int | dict[int, int] = EDITS
         .where(F.trim("line") != "")
         .withColumns({"line_key": F.xxhash64("line"), "size": F.length("line")})
     )
+    # most lines come once: only the others are shuffled with their text
+    lines.groupBy("line_key").count().where("count > 1").select("line_key").write.parquet(f"{root}/repeated-keys")
     place = F.struct("doc", "doc_key", "position")
+    compared = F.when(F.col("size") >= min_chars, F.col("line"))
+    with unsorted_partitions(spark, 2):
+        (
+            _with_listed(lines, spark.read.parquet(f"{root}/repeated-keys"), "line_key")
+            .select("line_key", "size", place.alias("place"), compared.alias("line"), letter_counts(compared, _allowed(F.col("size"), edits)).alias("letters"), "listed")
+            .write.option("compression", "zstd").partitionBy("listed").parquet(f"{root}/lines")
+        )
+    columns = "line_key long, size int, place struct<doc: long, doc_key: long, position: int>, line string, letters long"
+    stored = spark.read.schema(f"{columns}, listed boolean").parquet(f"{root}/lines")
     (
-        lines.select("line_key", "size", F.struct("doc", "doc_key", "position", F.when(F.col("size") >= min_chars, F.col("line")).alias("line")).alias("first"))
-        .groupBy("line_key", "size").agg(F.min("first").alias("first"), F.count("*").alias("n"))
-        .withColumn("letters", letter_counts(F.col("first.line"), _allowed(F.col("size"), edits)))
-        .write.option("compression", "zstd").parquet(f"{root}/distinct")
+        stored.where("listed").groupBy("line_key", "size").agg(F.min(F.struct("place", "line", "letters")).alias("first"), F.count("*").alias("n"))
+        .select("line_key", "size", "first.*", "n").write.option("compression", "zstd").parquet(f"{root}/repeated")
     )
-    distinct = spark.read.parquet(f"{root}/distinct")
-    pairs = candidate_pairs(distinct.where(F.col("size") >= min_chars).select("line_key", "size", "letters", "first.line"), edits, f"{root}/pairs")
+    repeated = spark.read.parquet(f"{root}/repeated")
+    distinct = stored.where("not listed").drop("listed").unionByName(repeated.drop("n"))
+    pairs = candidate_pairs(distinct.where(F.col("size") >= min_chars).select("line_key", "size", "letters", "line"), edits, f"{root}/pairs")
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    distinct.join(named, "line_key").select("line_key", "first.doc", "first.doc_key", "first.position").write.parquet(f"{root}/places")
-    places = spark.read.parquet(f"{root}/places")
+    pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct().write.parquet(f"{root}/named")
+    named = spark.read.parquet(f"{root}/named")
     (
-        _with_listed(_numbered(documents).select("doc_key", "text"), places).where("listed").join(places.hint("merge"), "doc_key")
-        .select("line_key", F.struct("doc", "doc_key", "position").alias("place"), F.get(F.split("text", "\n"), F.col("position")).alias("line"))
-        .dropDuplicates(["line_key"])
-        .withColumn("counts", F.array(*[_count(F.col("line"), c) for c in MORE_LETTERS]))
+        _with_listed(distinct.select("line_key", "place", "line"), named, "line_key").where("listed").drop("listed").join(named, "line_key")
+        .withColumn("counts", F.struct(*[letter_counts(F.col("line"), F.lit(0), letters).alias(f"c{n}") for n, letters in enumerate(_SEVENS)]))
         .write.option("compression", "zstd").parquet(f"{root}/texts")
     )
     texts = spark.read.parquet(f"{root}/texts")
@@ -285,7 +303,7 @@ def repeated_lines(documents: DataFrame, max_edits: int | dict[int, int] = EDITS
 
     left, right = sides("place", F.length("line").alias("size"), "counts")
     allowed = _allowed(F.least("line_a.size", "line_b.size"), edits)
-    surplus = F.greatest(_surplus(F.col("line_a.counts"), F.col("line_b.counts")), _surplus(F.col("line_b.counts"), F.col("line_a.counts")))
+    surplus = surplus_letters(*[[F.col(f"line_{k}.counts.c{n}") for n in range(len(_SEVENS))] for k in ("a", "b")])
     ordered = F.col("line_a.place") < F.col("line_b.place")
     by_place = Window.partitionBy("late").orderBy("place")
     (
@@ -298,17 +316,10 @@ def repeated_lines(documents: DataFrame, max_edits: int | dict[int, int] = EDITS
         .write.parquet(f"{root}/likely")
     )
     alike = _confirmed(spark.read.parquet(f"{root}/likely"), texts, max(edits.values()), f"{root}/alike").select(F.col("late").alias("line_key"), F.lit(True).alias("late"))
-    affected = (
-        distinct.select("line_key", "size", "n", F.struct("first.doc", "first.doc_key", "first.position").alias("kept"))
-        .join(alike, "line_key", "left")
-        .where("n > 1 or late")
-    )
-    return (
-        lines.select("line_key", "size", place.alias("place"))
-        .join(affected, ["line_key", "size"])
-        .where(F.col("late") | (F.col("place") != F.col("kept")))
-        .select("place.doc_key", "place.position")
-    )
+    single = stored.where("not listed").join(alike, "line_key")
+    kept = repeated.join(alike, "line_key", "left").where("n > 1 or late").select("line_key", "size", F.col("place").alias("kept"), "late")
+    copies = stored.where("listed").join(kept, ["line_key", "size"]).where(F.col("late") | (F.col("place") != F.col("kept")))
+    return single.select("place.doc_key", "place.position").unionByName(copies.select("place.doc_key", "place.position"))
 
 
 def without_repeated_lines(documents: DataFrame, max_edits: int | dict[int, int] = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -324,7 +335,7 @@ def without_repeated_lines(documents: DataFrame, max_edits: int | dict[int, int]
     lines = F.split("document.text", "\n")
     kept = bind(lines, lambda x: F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("positions")), lambda i: x[i]), "\n"))
     text = F.when(F.col("positions").isNull(), F.col("document.text")).otherwise(kept)
-    marked = _with_listed(keyed, removed)
+    marked = _with_listed(keyed, removed, "doc_key")
     whole = marked.where("not listed").withColumn("positions", F.lit(None).cast("array<int>"))
     return marked.where("listed").join(removed, "doc_key", "left").unionByName(whole).select(
         *[text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns],

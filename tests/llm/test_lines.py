@@ -1,12 +1,13 @@
 """Line dedup against a brute-force comparison of all lines."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from sellscope.llm import lines as line_search
-from sellscope.llm.lines import within_edits, without_repeated_lines
+from sellscope.llm.lines import letter_counts, surplus_letters, within_edits, without_repeated_lines
 
 
 def distance(a: str, b: str) -> int:
@@ -104,3 +105,24 @@ def test_band_agrees_with_edit_distance(spark):
 def test_long_lines_are_compared_by_the_band(spark, monkeypatch):
     monkeypatch.setattr(line_search, "LONG", 0)
     test_band_agrees_with_edit_distance(spark)
+
+
+def test_surplus_letters_are_counted_seven_at_once(spark):
+    rng = random.Random(3)
+    letters = ("abcdefg", "hé ")
+    pairs = [["".join(rng.choices("abcdefghé x", k=rng.choice([0, 5, 60, 700]))) for _ in range(2)] for _ in range(200)] + [["a" * 300, "g" * 126]]
+    counts = [[letter_counts(F.col(side), F.lit(8), some) for some in letters] for side in ("a", "b")]
+    got = spark.createDataFrame(pairs, "a string, b string").select("a", "b", surplus_letters(*counts).alias("surplus")).collect()
+    for row in got:
+        a, b = (Counter({c: min(row[side].count(c), 127) for c in "".join(letters)}) for side in ("a", "b"))
+        assert row["surplus"] == max((a - b).total(), (b - a).total())
+
+
+def test_a_changed_word_in_a_very_long_line_is_compared_alone(spark, monkeypatch):
+    def unexpected(*_):
+        return F.raise_error(F.lit("the whole line was compared")).cast("boolean")
+
+    monkeypatch.setattr(line_search, "_band_reaches", unexpected)
+    line = " ".join(str(n) for n in range(1000))
+    documents = spark.createDataFrame([(1, line), (2, line.replace(" 500 ", " 5x0 "))], "doc_id long, text string")
+    assert [r["text"] for r in without_repeated_lines(documents).orderBy("doc_id").collect()] == [line, ""]
