@@ -121,7 +121,7 @@ def surplus_letters(a: list[Column], b: list[Column]) -> Column:
 
     def surplus(x: list[Column], y: list[Column]) -> Column:
         by_pair = reduce(lambda p, q: p + q, [n.bitwiseAND(pairs) + F.shiftright(n, 8).bitwiseAND(pairs) for n in map(more, x, y)])
-        return reduce(lambda p, q: p + q, [F.shiftright(by_pair, 16 * i).bitwiseAND(F.lit(0xFFFF)) for i in range(4)])
+        return by_pair % 0xFFFF  # the sum of its four parts of 16 bits
 
     return F.greatest(surplus(a, b), surplus(b, a))
 
